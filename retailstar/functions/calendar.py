@@ -1,8 +1,9 @@
 """The calendar dimension and sale-day helpers.
 
 A fact's ``date_key`` is valid when it is a real yyyymmdd day of the
-calendar. Joining to the generated calendar is both the validity check and the
-conversion to a date; the calendar has one row per day, so it is broadcast.
+calendar. ``sale_day`` decides that with one expression (parse, round trip,
+range check), which is exactly a join to the generated calendar but needs no
+join, no broadcast and stays inside generated code.
 """
 
 from __future__ import annotations
@@ -41,9 +42,29 @@ def day_lookup(spark: SparkSession) -> DataFrame:
     return F.broadcast(build_dim_date(spark).select("date_key", "full_date"))
 
 
-def with_sale_day(df: DataFrame, spark: SparkSession, how: str = "inner") -> DataFrame:
+def sale_day(date_key: str | Column = "date_key", start: str = model.CALENDAR_START,
+             end: str = model.CALENDAR_END) -> Column:
+    """The calendar date of a yyyymmdd key, or NULL when it is no calendar day.
+
+    Integer arithmetic only: the key must lie between the first and last
+    calendar keys, its month must be 1-12 and its day must not roll over into
+    the next month.
+    """
+    k = F.col(date_key) if isinstance(date_key, str) else date_key
+    lo = int(start.replace("-", ""))
+    hi = int(end.replace("-", ""))
+    year = (k / 10000).cast("int")
+    month = ((k / 100).cast("int") % 100).cast("int")
+    day = (k % 100).cast("int")
+    in_range = k.between(lo, hi) & month.between(1, 12) & (day >= 1)
+    d = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when(in_range, F.when(F.month(d) == month, d))
+
+
+def with_sale_day(df: DataFrame, spark: SparkSession | None = None, how: str = "inner") -> DataFrame:
     """Attach ``full_date`` from ``date_key``; the inner form drops invalid days."""
-    return df.join(day_lookup(spark), "date_key", how)
+    out = df.withColumn("full_date", sale_day("date_key"))
+    return out.where(F.col("full_date").isNotNull()) if how == "inner" else out
 
 
 def month_start(date_col: str | Column) -> Column:

@@ -1,32 +1,28 @@
 """Reduce repeated deliveries to one row per key.
 
 Copies of a sale line repeat every column but their arrival time, so the kept
-row is the copy with the earliest ``loaded_at``. ``min_by`` over a struct is an
-ordinary aggregate: it is partially aggregated before the shuffle on the key
-and never holds a key's copies together in memory.
+row is the copy with the earliest ``loaded_at``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_delivery(df: DataFrame, key: str = "sales_id", order: str = "loaded_at",
                    columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: the copy with the smallest ``order``, columns as given."""
+    """One row per ``key``: the copy with the smallest ``order``, columns as given.
+
+    Written as ``row_number() = 1`` over the key so that Spark prunes unused
+    columns through it. The rows are hash-partitioned on the key first, so the
+    one shuffle happens before any sorting: repeats are rare, and a map-side
+    group limit would sort every input row only to drop a few. A window
+    partition holds only the copies of one key.
+    """
     cols = columns or df.columns
-    others = [c for c in cols if c not in (key, order)]
-    keep_order = order in cols
-    aggs = [F.min_by(F.struct(*others), F.col(order)).alias("_row")] if others else []
-    if keep_order:
-        aggs.append(F.min(order).alias(order))
-    grouped = df.groupBy(key).agg(*aggs) if aggs else df.select(key).distinct()
-    select = [F.col(key)] + [F.col(f"_row.{c}").alias(c) for c in others]
-    if keep_order:
-        select.append(F.col(order))
-    out = grouped.select(*select)
-    return out.select(*cols)
+    rn = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last()))
+    return df.repartition(key).withColumn("_copy", rn).where(F.col("_copy") == 1).select(*cols)
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:

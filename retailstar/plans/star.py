@@ -8,8 +8,7 @@ already-deduplicated fact. Reports take a ``Star`` and never touch files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from retailstar import model
 from retailstar.functions import calendar, measures
 from retailstar.operators.dedupe import first_delivery
-from retailstar.operators.sizing import broadcast_if_small
 from retailstar.sources.raw import RawTables
 
 SALES_COLUMNS = [f.name for f in model.FACT_SALES.fields]
@@ -35,7 +33,6 @@ class Star:
     # Sale rows as delivered, repeats included; only used for key existence.
     sale_rows: DataFrame
     fact_web_traffic: DataFrame
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_raw(cls, spark: SparkSession, root: str) -> "Star":
@@ -66,15 +63,20 @@ class Star:
             fact_web_traffic=tables["fact_web_traffic"],
         )
 
-    @cached_property
+    @property
     def stores(self) -> DataFrame:
-        """Store dimension, broadcast when its size is within the reference bound."""
-        return broadcast_if_small(self.dim_store)
+        """Store dimension for joins.
 
-    @cached_property
+        No hint: the planner broadcasts it only while its estimated size is
+        under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
+        re-checks the real size at run time); beyond that the join shuffles.
+        """
+        return self.dim_store
+
+    @property
     def promotions(self) -> DataFrame:
-        """Promotion dimension, broadcast when its size is within the reference bound."""
-        return broadcast_if_small(self.dim_promotion)
+        """Promotion dimension for joins, broadcast by the planner's size check only."""
+        return self.dim_promotion
 
     def with_day(self, df: DataFrame, how: str = "inner") -> DataFrame:
         return calendar.with_sale_day(df, self.spark, how)
