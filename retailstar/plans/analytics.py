@@ -9,12 +9,13 @@ category over months, per day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import calendar, measures
 from retailstar.operators.ordering import global_running, ntile_of
 from retailstar.plans.star import Star, enriched_lines, with_prelude
+from retailstar.sources.tables import materialize
 
 # --------------------------------------------------------------------------
 # Sketch-based reports
@@ -131,21 +132,27 @@ def customer_rfm(star: Star, as_of: str = "2025-12-31") -> DataFrame:
 
     Quintiles are NTILE(5) over the whole customer table, taken from global
     row numbers of a range-partitioned order rather than a one-partition window.
+    The per-customer table feeds three orderings, so it is written once to
+    the shared checkpoint folder instead of being recomputed from sales.
     """
     per = _customer_sales(star, as_of).groupBy("customer_key").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("full_date")).cast("int").alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum(measures.gross()).cast("decimal(31,4)").alias("monetary"),
     )
-    n = per.select(F.count(F.lit(1))).scalar()
+    per = materialize(per, "customer_rfm")
+    n = F.lit(per.count())
     key = F.col("customer_key").asc()
-    r = global_running(per, [F.col("recency_days").desc(), key], row_number="_r")
-    r = r.withColumn("r_score", ntile_of(F.col("_r"), n, 5)).drop("_r")
-    f = global_running(r, [F.col("frequency").asc(), key], row_number="_f")
-    f = f.withColumn("f_score", ntile_of(F.col("_f"), n, 5)).drop("_f")
-    m = global_running(f, [F.col("monetary").asc(), key], row_number="_m")
-    m = m.withColumn("m_score", ntile_of(F.col("_m"), n, 5)).drop("_m")
-    return m.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+
+    def score(order: Column, name: str) -> DataFrame:
+        ranked = global_running(per, [order, key], row_number="_pos")
+        return ranked.select("customer_key", ntile_of(F.col("_pos"), n, 5).alias(name))
+
+    r = score(F.col("recency_days").desc(), "r_score")
+    f = score(F.col("frequency").asc(), "f_score")
+    m = score(F.col("monetary").asc(), "m_score")
+    return per.join(r, "customer_key").join(f, "customer_key").join(m, "customer_key").select(
+        "customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 CUSTOMER_RFM_SQL = with_prelude("""

@@ -73,3 +73,19 @@ class TableStore:
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "mark": mark}
         self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log(name))
         return record
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate that several later steps read: they
+    scan the written files instead of recomputing the plan, and a lost
+    executor costs a file re-read, not a recomputation. Each call writes a new
+    folder, so no earlier result is ever overwritten.
+    """
+    from retailstar.session import run_dir
+
+    spark = df.sparkSession
+    path = run_dir(spark, f"_stages/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
