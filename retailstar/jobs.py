@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import model
-from retailstar.plans import analytics, build, checks, history, reports, traffic
+from retailstar.plans import analytics, build, checks, history, models, reports, suite, traffic
 from retailstar.plans.star import Star, sales_enriched as _sales_enriched, traffic_enriched as _traffic_enriched
 from retailstar.session import run_dir
 from retailstar.sources.raw import RawTables
@@ -365,3 +365,21 @@ def sale_price_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     hist = history.product_price_history(raw.dim_product, raw.product_changes)
     return history.sale_price_vs_list_price(_star(spark, root), hist)
+
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_identity_resolution(RawTables(spark, root).dim_customer)
+
+
+# Models and the report suite -------------------------------------------------
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_revenue_forecast(_star(spark, root))
+
+
+def rfm_customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.rfm_customer_clusters(_star(spark, root), as_of=AS_OF_END)
+
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    return suite.run_report_suite(spark, _star(spark, root), run_dir(spark, "report_suite"))

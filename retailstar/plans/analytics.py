@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.functions import calendar, measures
+from retailstar.functions import calendar, measures, text
+from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of
 from retailstar.plans.star import Star, enriched_lines, with_prelude
 from retailstar.sources.tables import materialize
@@ -595,3 +596,44 @@ SELECT w2.promo_key, w2.promo_type, w2.window_days,
        AND w2.start_date - INTERVAL 1 DAY) AS DOUBLE) / 28) - 1 END AS lift
 FROM w2
 """)
+
+# --------------------------------------------------------------------------
+# Customer identity
+# --------------------------------------------------------------------------
+
+
+def customer_identity_resolution(dim_customer: DataFrame) -> DataFrame:
+    """Group customer rows linked, transitively, by a shared customer_id or email.
+
+    Emails are compared trimmed and lower-cased, and only when they have
+    exactly one '@' with text on both sides. Every row gets the least
+    customer_key of its group and the group's size.
+    """
+    by_id = dim_customer.where(F.col("customer_id").isNotNull()).select(
+        "customer_key", F.concat(F.lit("id:"), F.col("customer_id")).alias("value"))
+    by_email = dim_customer.select("customer_key", text.normalized_email().alias("email")) \
+        .where(F.col("email").isNotNull()).select("customer_key", F.concat(F.lit("email:"), F.col("email"))
+                                                  .alias("value"))
+    return connected_components(dim_customer.select("customer_key"), "customer_key", by_id.unionByName(by_email))
+
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = r"""
+WITH RECURSIVE v AS (
+  SELECT customer_key, 'id:' || customer_id AS value FROM dim_customer WHERE customer_id IS NOT NULL
+  UNION ALL
+  SELECT customer_key, 'email:' || e FROM (
+    SELECT customer_key, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e FROM dim_customer)
+  WHERE regexp_full_match(e, '[^@]+@[^@]+')
+),
+link AS (
+  SELECT a.customer_key AS a, b.customer_key AS b FROM v a JOIN v b ON a.value = b.value
+  UNION SELECT customer_key, customer_key FROM dim_customer
+),
+reach(a, b) AS (
+  SELECT a, b FROM link
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN link l ON r.b = l.a
+),
+g AS (SELECT a AS customer_key, min(b) AS group_key FROM reach GROUP BY a)
+SELECT customer_key, group_key, count(*) OVER (PARTITION BY group_key) AS group_size FROM g
+"""
