@@ -36,17 +36,25 @@ class Star:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, root: str) -> "Star":
+        """The star over the raw tables of a data folder."""
         raw = RawTables(spark, root)
-        delivered = raw.fact_sales
+        return cls.from_deliveries(spark, raw.dim_customer, raw.dim_product, raw.dim_store, raw.dim_promotion,
+                                   raw.fact_sales, raw.fact_web_traffic)
+
+    @classmethod
+    def from_deliveries(cls, spark: SparkSession, dim_customer: DataFrame, dim_product: DataFrame,
+                        dim_store: DataFrame, dim_promotion: DataFrame, delivered_sales: DataFrame,
+                        traffic: DataFrame) -> "Star":
+        """A star over raw frames; sales are reduced to the first delivery of each sales_id."""
         return cls(
             spark=spark,
-            dim_customer=raw.dim_customer,
-            dim_product=raw.dim_product,
-            dim_store=raw.dim_store,
-            dim_promotion=raw.dim_promotion,
-            sales=first_delivery(delivered, columns=SALES_COLUMNS),
-            sale_rows=delivered.select(*SALES_COLUMNS),
-            fact_web_traffic=raw.fact_web_traffic.select(*[f.name for f in model.FACT_WEB_TRAFFIC.fields]),
+            dim_customer=dim_customer,
+            dim_product=dim_product,
+            dim_store=dim_store,
+            dim_promotion=dim_promotion,
+            sales=first_delivery(delivered_sales, columns=SALES_COLUMNS),
+            sale_rows=delivered_sales.select(*SALES_COLUMNS),
+            fact_web_traffic=traffic.select(*[f.name for f in model.FACT_WEB_TRAFFIC.fields]),
         )
 
     @classmethod
