@@ -34,14 +34,6 @@ def build_dim_date(spark: SparkSession, start: str = model.CALENDAR_START,
     )
 
 
-def day_lookup(spark: SparkSession) -> DataFrame:
-    """(date_key, full_date) of every calendar day, marked for broadcast.
-
-    Its size is fixed by the calendar length (731 rows), never by the data.
-    """
-    return F.broadcast(build_dim_date(spark).select("date_key", "full_date"))
-
-
 def sale_day(date_key: str | Column = "date_key", start: str = model.CALENDAR_START,
              end: str = model.CALENDAR_END) -> Column:
     """The calendar date of a yyyymmdd key, or NULL when it is no calendar day.

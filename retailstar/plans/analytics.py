@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar import model
 from retailstar.functions import calendar, measures, text
 from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of
@@ -533,36 +534,58 @@ WHERE NOT ((p.start_date IS NULL OR p.start_date <= c.full_date) AND (p.end_date
 def promotion_lift(star: Star, baseline_days: int = 28) -> DataFrame:
     """Per promotion, daily revenue of its products in its window against the days before.
 
-    Each promotion's products are expanded to the days of its window and of
-    its baseline (bounded by the calendar), then equi-joined on
-    (product, day) with daily product revenue: no promotion is paired with
-    days it does not cover.
+    A range sum over days is cum(last) - cum(first - 1), where cum is a
+    product's cumulative daily revenue. Each (promotion, product) pair asks for
+    cum at four days; those lookups are unioned with the product's daily
+    revenue rows and one running sum per product (ordered by day, revenue
+    rows before lookups of the same day) answers them all. A product's window
+    partition holds its sale days (at most the calendar) plus four rows per
+    promotion carrying it: no day-by-day expansion of promotions, no join to a
+    dense calendar.
     """
-    lines = enriched_lines(star).withColumn("rev0", F.coalesce("revenue", F.lit(0)))
-    product_day = lines.groupBy("product_key", "full_date").agg(F.sum("rev0").alias("rev"))
+    start, end = model.CALENDAR_START, model.CALENDAR_END
+    by_day = enriched_lines(star).groupBy("product_key", "promo_key", "full_date").agg(
+        F.sum(F.coalesce("revenue", F.lit(0))).alias("rev"))
+    # Read by two branches below; written once so the sales are deduplicated once.
+    by_day = materialize(by_day, "promotion_lift")
+    pairs = by_day.where(F.col("promo_key").isNotNull()).select("promo_key", "product_key").distinct()
     promos = star.promotions.select("promo_key", "promo_type", "start_date", "end_date") \
         .where(F.col("start_date").isNotNull())
-    first = F.greatest(F.col("start_date"), F.lit("2024-01-01").cast("date"))
-    last = F.least(F.coalesce(F.col("end_date"), F.lit("2025-12-31").cast("date")), F.lit("2025-12-31").cast("date"))
+    first = F.greatest(F.col("start_date"), F.lit(start).cast("date"))
+    last = F.least(F.coalesce(F.col("end_date"), F.lit(end).cast("date")), F.lit(end).cast("date"))
     windows = promos.select("promo_key", "promo_type", "start_date", first.alias("w_first"), last.alias("w_last")) \
         .withColumn("window_days", (F.datediff("w_last", "w_first") + 1).cast("int")) \
-        .where(F.col("window_days") > 0)
-    products = lines.where(F.col("promo_key").isNotNull()).select("promo_key", "product_key").distinct()
-    pp = products.join(windows, "promo_key")
-    window_days = pp.select("promo_key", "product_key",
-                            F.explode(F.sequence("w_first", "w_last")).alias("full_date"),
-                            F.lit("w").alias("part"))
-    base_days = pp.select("promo_key", "product_key",
-                          F.explode(F.sequence(F.date_sub("start_date", baseline_days),
-                                               F.date_sub("start_date", 1))).alias("full_date"),
-                          F.lit("b").alias("part"))
-    covered = window_days.unionByName(base_days).join(product_day, ["product_key", "full_date"])
-    sums = covered.groupBy("promo_key").agg(
-        F.sum(F.when(F.col("part") == "w", F.col("rev"))).alias("w_rev"),
-        F.sum(F.when(F.col("part") == "b", F.col("rev"))).alias("b_rev"),
+        .where(F.col("window_days") > 0) \
+        .join(pairs.select("promo_key").distinct(), "promo_key", "left_semi")
+
+    def point(part: str, sign: int, day):
+        return F.struct(F.lit(part).alias("part"), F.lit(sign).alias("sign"), day.alias("day"))
+
+    lookups = pairs.join(windows, "promo_key").select(
+        "promo_key", "product_key",
+        F.explode(F.array(
+            point("w", 1, F.col("w_last")), point("w", -1, F.date_sub("w_first", 1)),
+            point("b", 1, F.date_sub("start_date", 1)),
+            point("b", -1, F.date_sub("start_date", baseline_days + 1)),
+        )).alias("p"),
+    ).select("product_key", F.col("p.day").alias("day"), F.lit(0).cast("long").alias("cents"),
+             F.lit(1).alias("is_lookup"), "promo_key", "p.part", "p.sign")
+    # Whole cents as 64-bit integers: exact (ANSI arithmetic fails rather than
+    # overflow) and much cheaper to accumulate than 38-digit decimals.
+    revenue_rows = by_day.groupBy("product_key", "full_date").agg(
+        F.sum((F.col("rev") * 100).cast("long")).alias("cents")
+    ).select("product_key", F.col("full_date").alias("day"), "cents", F.lit(0).alias("is_lookup"),
+             F.lit(None).cast("long").alias("promo_key"), F.lit(None).cast("string").alias("part"),
+             F.lit(None).cast("int").alias("sign"))
+    upto = Window.partitionBy("product_key").orderBy("day", "is_lookup") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = revenue_rows.unionByName(lookups).withColumn("cum", F.sum("cents").over(upto)) \
+        .where(F.col("is_lookup") == 1).withColumn("v", F.col("sign") * F.col("cum"))
+    sums = answered.groupBy("promo_key").agg(
+        (F.sum(F.when(F.col("part") == "w", F.col("v"))).cast("decimal(38,2)") / 100).alias("w_rev"),
+        (F.sum(F.when(F.col("part") == "b", F.col("v"))).cast("decimal(38,2)") / 100).alias("b_rev"),
     )
-    out = windows.join(products.select("promo_key").distinct(), "promo_key", "left_semi") \
-        .join(sums, "promo_key", "left")
+    out = windows.join(sums, "promo_key", "left")
     wd = F.coalesce("w_rev", F.lit(0)).cast("double") / F.col("window_days")
     bd = F.coalesce("b_rev", F.lit(0)).cast("double") / baseline_days
     return out.select("promo_key", "promo_type", "window_days", wd.alias("window_daily"), bd.alias("baseline_daily")) \

@@ -94,9 +94,7 @@ def label_sales(spark: SparkSession, delivered: DataFrame, star: Star) -> DataFr
     window over one sales_id holds only its few copies.
     """
     copy_no = F.row_number().over(Window.partitionBy("sales_id").orderBy("loaded_at"))
-    rows = delivered.withColumn("_copy", copy_no)
-    rows = rows.join(calendar.day_lookup(spark).select("date_key", F.lit(True).alias("_day")),
-                     "date_key", "left")
+    rows = delivered.withColumn("_copy", copy_no).withColumn("_day", calendar.sale_day("date_key"))
     rows = _flag_known(rows, star.stores, "store_key", "_store")
     rows = _flag_known(rows, star.dim_product, "product_key", "_product")
     rows = _flag_known(rows, star.dim_customer, "customer_key", "_customer")
@@ -172,8 +170,7 @@ def _stack(df: DataFrame, entries: list[tuple[str, str, str, str]]) -> DataFrame
 
 def _fact_audit(spark: SparkSession, fact: DataFrame, name: str, key: str, required: list[str],
                 refs: list[tuple[str, str]], dims: dict[str, DataFrame]) -> DataFrame:
-    rows = fact.join(calendar.day_lookup(spark).select("date_key", F.lit(True).alias("_ok_date_key")),
-                     "date_key", "left")
+    rows = fact.withColumn("_ok_date_key", calendar.sale_day("date_key"))
     for col, dim in refs:
         rows = rows.join(dims[dim].select(col).distinct().withColumn(f"_ok_{col}", F.lit(True)), col, "left")
     aggs = [(F.count(F.lit(1)) - F.count_distinct(key)).alias("dup")]

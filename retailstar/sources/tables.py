@@ -28,20 +28,25 @@ LOG_SCHEMA = T.StructType([
 
 
 class TableStore:
+    """Tables below ``root``; one instance is one writer (it caches the logs it has read)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list[dict]] = {}
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
     def commits(self, name: str) -> list[dict]:
         """Committed versions of a table, oldest first (a small metadata read)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log(name)).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        if name not in self._logs:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self._log(name)).collect()
+            except AnalysisException:
+                rows = []
+            self._logs[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return list(self._logs[name])
 
     def latest(self, name: str) -> dict | None:
         c = self.commits(name)
@@ -72,6 +77,7 @@ class TableStore:
         record = {"version": version, "folder": folder,
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "mark": mark}
         self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log(name))
+        self._logs.setdefault(name, []).append(record)
         return record
 
 
