@@ -1,8 +1,8 @@
 """The calendar dimension and sale-day helpers.
 
 A fact's ``date_key`` is valid when it is a real yyyymmdd day of the
-calendar. ``sale_day`` decides that with one expression (parse, round trip,
-range check), which is exactly a join to the generated calendar but needs no
+calendar. ``sale_day`` decides that with one expression (integer arithmetic and
+a range check), which is exactly a join to the generated calendar but needs no
 join, no broadcast and stays inside generated code.
 """
 

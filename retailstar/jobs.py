@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder of raw tables.
 
-These are the entry points a scheduler (or ``spark-submit`` through
-``retailstar.cli``) calls. Jobs that write tables write them below the
+These are the entry points a scheduler calls (``python -m retailstar JOB
+FOLDER`` runs one from the command line). Jobs that write tables write them below the
 cluster's shared folder (``spark.checkpoint.dir``), in a fresh folder per run.
 Parameters of the reports are set to values that exercise them on the raw
 tables; the report functions themselves keep their original defaults.
