@@ -24,21 +24,23 @@ from retailstar.sources.tables import materialize
 # --------------------------------------------------------------------------
 
 
-def approx_unique_customers_by_store_month(star: Star, relative_sd: float = 0.01,
-                                           exact_below: int = 1000) -> DataFrame:
-    """Distinct buying customers per (store, month), estimated with HyperLogLog++.
-
-    Each group is first estimated from per-partition sketches (no shuffle of
-    customer keys). Groups whose estimate is under ``exact_below`` are then
-    counted exactly from their own lines, so small counts carry no error while
-    large groups keep the sketch's cost.
+def approx_unique_customers_by_store_month(star: Star, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
+    """Distinct buying customers per (store, month), estimated with HyperLogLog sketches.
+
+    Each group's customers are folded into a DataSketches HLL sketch
+    (``lg_k`` = 14: about 0.8% standard error; the sketch stays a small list
+    of hashes while a group is small), merged across partitions, so customer
+    keys never cross the shuffle. Groups whose estimate is under
+    ``exact_below`` are then counted exactly from their own lines, so small
+    counts carry no error while large groups keep the sketch's cost.
     """
     stores = star.stores.select("store_key")
     lines = star.with_day(star.sale_rows.select("date_key", "store_key", "customer_key")).join(stores, "store_key")
     lines = lines.select("store_key", F.year("full_date").alias("year_num"),
                          F.month("full_date").alias("month_num"), "customer_key")
     keys = ["store_key", "year_num", "month_num"]
-    est = lines.groupBy(*keys).agg(F.approx_count_distinct("customer_key", relative_sd).alias("est"))
+    est = lines.groupBy(*keys).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", lg_k)), F.lit(0)).alias("est"))
     small = est.where(F.col("est") < exact_below).select(*keys)
     exact = lines.join(small, keys, "left_semi").groupBy(*keys).agg(
         F.count_distinct("customer_key").alias("customers"))
