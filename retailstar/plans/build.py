@@ -271,14 +271,17 @@ STAR_TABLE_ORDER = ["fact_sales", "fact_web_traffic", "dim_date", "dim_customer"
                     "dim_store", "dim_promotion"]
 
 
-def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
+def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore,
+                 database: str | None = "retail_star") -> DataFrame:
     """Rebuild the seven star tables from the raw tables and report rows read and written.
 
     Raw tables are read with declared schemas. Each star table is replaced by
     committing a new version (facts first); the calendar is generated; sales
-    keep one row per sales_id. The enriched views are then published over the
-    new tables and the row-count check runs. Rerunning over the same input
-    commits identical versions and reports the same counts.
+    keep one row per sales_id. When ``database`` is given it is created if
+    missing and each table is (re)registered in it as an external table over
+    its new version, facts dropped first. The enriched views are then
+    published over the new tables and the row-count check runs. Rerunning
+    over the same input commits identical versions and reports the same counts.
     """
     sources = {
         "fact_sales": raw.fact_sales,
@@ -300,6 +303,8 @@ def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore) -> Data
     reads = {name: (sources[name].count() if name in sources else 0) for name in STAR_TABLE_ORDER}
     for name in STAR_TABLE_ORDER:
         store.commit(name, targets[name])
+    if database:
+        register_tables(spark, store, database)
     tables = {name: store.read_latest(name, model.STAR_SCHEMAS[name]) for name in STAR_TABLE_ORDER}
     publish_views(spark, tables)
     counts = {r["tbl"]: r["cnt"] for r in table_row_counts(Star.from_tables(spark, tables)).collect()}
@@ -307,10 +312,22 @@ def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore) -> Data
     return spark.createDataFrame(rows, "tbl string, rows_read bigint, rows_written bigint")
 
 
+def register_tables(spark: SparkSession, store: TableStore, database: str) -> None:
+    """Create ``database`` if missing and point its star tables at the latest versions.
+
+    Tables are external: dropping an entry removes only catalog metadata, never
+    the committed files. Facts are dropped before dimensions.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.root}/_catalog'")
+    for name in STAR_TABLE_ORDER:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    for name in STAR_TABLE_ORDER:
+        spark.catalog.createTable(f"{database}.{name}", path=store.latest(name)["folder"], source="parquet",
+                                  schema=model.STAR_SCHEMAS[name])
+
+
 def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Register the star tables and the two enriched views for SQL users."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+    """Publish the two enriched views over the given star tables for SQL users."""
     star = Star.from_tables(spark, tables)
     sales_enriched(star).createOrReplaceTempView("v_sales_enriched")
     traffic_enriched(star).createOrReplaceTempView("v_traffic_enriched")
