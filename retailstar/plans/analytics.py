@@ -16,6 +16,7 @@ from retailstar import model
 from retailstar.functions import calendar, measures, text
 from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of
+from retailstar.operators.scalars import scalar_row
 from retailstar.plans.star import Star, enriched_lines, with_prelude
 from retailstar.sources.tables import materialize
 
@@ -178,8 +179,10 @@ def customer_revenue_concentration(star: Star, pcts: tuple[int, ...] = (1, 5, 10
     """Share of gross purchases made by the top ``pct`` percent of buying customers."""
     totals = star.sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.sum(measures.gross()).alias("total"))
-    n = totals.select(F.count(F.lit(1))).scalar()
-    grand = totals.select(F.sum("total")).scalar()
+    # One row per customer, read by the scalars, the ordering and the picks below.
+    totals = materialize(totals, "customer_revenue_concentration")
+    stats = scalar_row(totals, n=F.count(F.lit(1)), grand=F.sum("total"))
+    n, grand = stats["n"], stats["grand"]
     ranked = global_running(totals, [F.col("total").desc(), F.col("customer_key").asc()], sums=["total"])
     tops = {p: F.ceil(F.lit(p) * n / 100).cast("long") for p in pcts}
     picked = ranked.agg(*[
@@ -381,6 +384,8 @@ def product_abc_classes(star: Star) -> DataFrame:
     """Class A, B or C per sold product by cumulative share of total revenue."""
     totals = enriched_lines(star).groupBy("product_key").agg(
         F.sum(F.coalesce("revenue", F.lit(0))).cast("decimal(35,2)").alias("total_revenue"))
+    # One row per product, read by the grand total and both sides of the ordering.
+    totals = materialize(totals, "product_abc_classes")
     grand = totals.select(F.sum("total_revenue")).scalar()
     ranked = global_running(totals, [F.col("total_revenue").desc(), F.col("product_key").asc()],
                             sums=["total_revenue"])

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import calendar, measures, text
 from retailstar.operators.ordering import rank_within
+from retailstar.operators.scalars import scalar_row
 from retailstar.plans.star import Star, enriched_lines, with_prelude
+from retailstar.sources.tables import materialize
 
 # --------------------------------------------------------------------------
 # Select, filter, sort
@@ -330,9 +332,8 @@ WHERE starts_with(product_name, '{prefix}') OR ends_with(product_name, '{suffix}
 def products_above_avg_price(star: Star) -> DataFrame:
     """Products priced strictly above the mean list price (compared exactly)."""
     p = star.dim_product
-    total = p.select(F.sum("unit_price")).scalar()
-    count = p.select(F.count("unit_price")).scalar()
-    return p.where(F.col("unit_price") * count > total).select("product_name", "unit_price")
+    stats = scalar_row(p, total=F.sum("unit_price"), count=F.count("unit_price"))
+    return p.where(F.col("unit_price") * stats["count"] > stats["total"]).select("product_name", "unit_price")
 
 
 PRODUCTS_ABOVE_AVG_PRICE_SQL = """
@@ -349,9 +350,10 @@ def customers_above_avg_revenue(star: Star) -> DataFrame:
     lines; ``total * groups > sum of totals`` compares exactly.
     """
     totals = star.sales.groupBy("customer_key").agg(F.sum(measures.gross()).alias("total"))
-    grand = totals.select(F.sum("total")).scalar()
-    groups = totals.select(F.count(F.lit(1))).scalar()
-    qualifying = totals.where(F.col("customer_key").isNotNull() & (F.col("total") * groups > grand))
+    # One row per customer, read by the mean and by the filter: written once.
+    totals = materialize(totals, "customers_above_avg_revenue")
+    stats = scalar_row(totals, grand=F.sum("total"), groups=F.count(F.lit(1)))
+    qualifying = totals.where(F.col("customer_key").isNotNull() & (F.col("total") * stats["groups"] > stats["grand"]))
     return star.dim_customer.join(qualifying.select("customer_key"), "customer_key", "left_semi") \
         .select("first_name", "last_name")
 
@@ -384,8 +386,8 @@ def customer_order_values(star: Star) -> DataFrame:
         measures.mean("revenue").alias("avg_order_value_per_customer"),
     )
     anonymous = lines.where(F.col("customer_key").isNull())
-    anon_total = anonymous.select(F.sum("revenue").cast("decimal(31,4)")).scalar()
-    anon_mean = anonymous.select(measures.mean("revenue")).scalar()
+    anon = scalar_row(anonymous, total=F.sum("revenue").cast("decimal(31,4)"), mean=measures.mean("revenue"))
+    anon_total, anon_mean = anon["total"], anon["mean"]
     cols = ["customer_key", "order_id", "revenue", "total_revenue_per_customer", "avg_order_value_per_customer"]
     return known.join(per_customer, "customer_key").select(*cols).unionByName(
         anonymous.select("customer_key", "order_id", "revenue",
