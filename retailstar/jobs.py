@@ -383,3 +383,13 @@ def rfm_customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite.run_report_suite(spark, _star(spark, root), run_dir(spark, "report_suite"))
+
+
+# Channel mix and weekday profile -------------------------------------------------
+
+def category_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_channel_mix(_star(spark, root))
+
+
+def weekday_revenue_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekday_revenue_profile(_star(spark, root))

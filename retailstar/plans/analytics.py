@@ -667,3 +667,59 @@ reach(a, b) AS (
 g AS (SELECT a AS customer_key, min(b) AS group_key FROM reach GROUP BY a)
 SELECT customer_key, group_key, count(*) OVER (PARTITION BY group_key) AS group_size FROM g
 """
+
+# --------------------------------------------------------------------------
+# Channel mix and weekday profile
+# --------------------------------------------------------------------------
+
+CHANNELS = ("Online", "Retail")
+
+
+def category_channel_mix(star: Star, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+    """Monthly revenue per category with one column per sales channel and the online share.
+
+    One aggregation pass with a conditional sum per listed channel (the
+    channel values are given, so no extra pass looks them up); lines of other
+    channels count only in ``total_revenue``.
+    """
+    lines = enriched_lines(star)
+    per_channel = [F.sum(F.when(F.col("channel") == c, F.col("revenue"))).cast("decimal(35,2)")
+                   .alias(f"{c.lower()}_revenue") for c in channels]
+    out = lines.groupBy("category", F.year("full_date").alias("year_num"), F.month("full_date").alias("month_num")) \
+        .agg(*per_channel, F.sum("revenue").cast("decimal(35,2)").alias("total_revenue"))
+    return out.withColumn("online_share", measures.ratio(F.col("online_revenue"), F.col("total_revenue")))
+
+
+CATEGORY_CHANNEL_MIX_SQL = with_prelude("""
+SELECT category, CAST(year(full_date) AS INTEGER) AS year_num, CAST(month(full_date) AS INTEGER) AS month_num,
+       CAST(sum(revenue) FILTER (WHERE channel = 'Online') AS DECIMAL(35,2)) AS online_revenue,
+       CAST(sum(revenue) FILTER (WHERE channel = 'Retail') AS DECIMAL(35,2)) AS retail_revenue,
+       CAST(sum(revenue) AS DECIMAL(35,2)) AS total_revenue,
+       CASE WHEN sum(revenue) <> 0 THEN CAST(sum(revenue) FILTER (WHERE channel = 'Online') AS DOUBLE)
+            / CAST(sum(revenue) AS DOUBLE) END AS online_share
+FROM lines GROUP BY 1, 2, 3
+""")
+
+
+def weekday_revenue_profile(star: Star) -> DataFrame:
+    """Per channel and ISO weekday (1 = Monday): lines, revenue and mean revenue per trading day.
+
+    Trading days are the calendar days of that weekday with at least one line
+    in the channel.
+    """
+    lines = enriched_lines(star).withColumn("weekday", ((F.dayofweek("full_date") + 5) % 7 + 1).cast("int"))
+    daily = lines.groupBy("channel", "weekday", "full_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"))
+    return daily.groupBy("channel", "weekday").agg(
+        F.sum("n").alias("lines"),
+        F.sum("rev").cast("decimal(35,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("trading_days"),
+    ).withColumn("avg_daily_revenue", measures.ratio(F.col("revenue"), F.col("trading_days")))
+
+
+WEEKDAY_REVENUE_PROFILE_SQL = with_prelude("""
+SELECT channel, CAST(isodow(full_date) AS INTEGER) AS weekday, count(*) AS lines,
+       CAST(sum(revenue) AS DECIMAL(35,2)) AS revenue, count(DISTINCT full_date) AS trading_days,
+       CAST(sum(revenue) AS DOUBLE) / count(DISTINCT full_date) AS avg_daily_revenue
+FROM lines GROUP BY 1, 2
+""")

@@ -58,6 +58,8 @@ CASES = {
     "promotion_window_violations": analytics.PROMOTION_WINDOW_VIOLATIONS_SQL,
     "promotion_lift": analytics.PROMOTION_LIFT_SQL,
     "customer_identity_resolution": analytics.CUSTOMER_IDENTITY_RESOLUTION_SQL,
+    "category_channel_mix": analytics.CATEGORY_CHANNEL_MIX_SQL,
+    "weekday_revenue_profile": analytics.WEEKDAY_REVENUE_PROFILE_SQL,
     "revenue_drop_alerts_by_store": analytics.REVENUE_DROP_ALERTS_BY_STORE_SQL,
     "traffic_daily_grain": traffic.TRAFFIC_DAILY_GRAIN_SQL,
     "traffic_counter_checks": traffic.TRAFFIC_COUNTER_CHECKS_SQL,
