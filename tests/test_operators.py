@@ -1,4 +1,4 @@
-"""Operators against brute-force versions, on small inputs the tests build."""
+"""Operators against brute-force versions, on small made-up inputs the tests build."""
 
 import datetime as dt
 import random

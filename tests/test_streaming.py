@@ -1,4 +1,4 @@
-"""Streaming jobs: results equal the batch answers, across a restart and a replayed batch."""
+"""Streaming jobs (on made-up rows): results equal the batch answers, across restarts and replays."""
 
 import datetime as dt
 import uuid
