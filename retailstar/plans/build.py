@@ -63,6 +63,17 @@ FROM fact_sales
 """
 
 
+def load_table(store: TableStore, table: str, rows: DataFrame) -> dict:
+    """Append a query's result to a star table, conformed to the table's declared columns.
+
+    Columns are matched by name, cast to the declared types (an omitted sale
+    discount becomes 0) and committed as one more version of an append-only
+    table, so readers see all or none of the rows.
+    """
+    defaults = {"discount_pct": 0} if table == "fact_sales" else {}
+    return store.commit(table, conform(rows, model.STAR_SCHEMAS[table], defaults))
+
+
 def dedupe_sales(delivered: DataFrame) -> DataFrame:
     """One row per sales_id: the earliest delivery, all eleven columns."""
     return first_delivery(delivered, columns=RAW_SALES_COLUMNS)

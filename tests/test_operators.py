@@ -173,3 +173,14 @@ def test_uncommitted_versions_are_invisible(spark, tmp_path):
     assert store.read_latest("t").count() == 3
     store.commit("t", spark.range(5))
     assert store.read_latest("t").count() == 5 and store.latest("t")["version"] == 2
+
+
+def test_load_table_appends_conformed_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "star"))
+    rows = spark.createDataFrame([(1, 20240102, 1, 1, "O1", Decimal("2.00"), Decimal("3.00"))],
+                                 "sales_id int, date_key int, product_key int, store_key int, order_id string, "
+                                 "qty decimal(10,2), unit_price decimal(10,2)")
+    build.load_table(store, "fact_sales", rows)
+    build.load_table(store, "fact_sales", rows.withColumn("sales_id", F.lit(2)))
+    got = sorted(tuple(r) for r in store.read_all("fact_sales", model.FACT_SALES).collect())
+    assert [r[0] for r in got] == [1, 2] and got[0][-1] == Decimal("0.00") and got[0][2] is None
