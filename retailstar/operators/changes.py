@@ -4,8 +4,9 @@ type 2 history.
 A feed row is (change id, business id, op 'U' or 'D', attributes, changed_at).
 Feeds arrive out of order and with repeated messages, so every operator first
 cleans the feed: one row per change id, and per (business id, changed_at) only
-the greatest change id. Windows used below are partitioned by business id and
-hold only that id's changes.
+the greatest change id. No step gathers one business id's changes into one
+task: per-id figures are partial aggregates and the history replay runs over a
+global ordering.
 """
 
 from __future__ import annotations
@@ -81,32 +82,38 @@ def replay_history(initial: DataFrame, changes: DataFrame, id_col: str, attrs: l
     one finds the boundaries: a 'U' opens a version when nothing is open or
     the values differ; a 'D' closes one when one is open. A version lasts
     until the next boundary of its id.
+
+    Events are numbered in one global (id, time) order over range partitions,
+    so "previous event" and "next boundary" are equi-joins on row numbers and
+    version numbers are a global running count of openings minus the count
+    before the id: an id with any number of changes is spread over tasks.
     """
     start = initial.select(id_col, F.lit("I").alias("op"), *attrs, F.col("valid_from").alias("ts"),
                            F.lit(None).cast("long").alias("change_id"), F.lit(0).alias("_seq"))
     feed = changes.select(id_col, "op", *attrs, F.col("changed_at").alias("ts"), "change_id",
                           F.lit(1).alias("_seq"))
-    events = start.unionByName(feed)
-    order = Window.partitionBy(id_col).orderBy("_seq", "ts", "change_id")
-    prev = events.select(
-        "*",
-        F.lag("op").over(order).alias("_prev_op"),
-        *[F.lag(a).over(order).alias(f"_prev_{a}") for a in attrs],
-    )
-    open_before = F.col("_prev_op").isNotNull() & (F.col("_prev_op") != "D")
+    order = [F.col(id_col).asc(), F.col("_seq").asc(), F.col("ts").asc_nulls_first(),
+             F.col("change_id").asc_nulls_first()]
+    events = global_running(start.unionByName(feed), order, row_number="_n")
+    before = events.select((F.col("_n") + 1).alias("_n"), F.col(id_col).alias("_prev_id"),
+                           F.col("op").alias("_prev_op"), *[F.col(a).alias(f"_prev_{a}") for a in attrs])
+    paired = events.join(before, "_n", "left")
+    same_id = F.col("_prev_id").isNotNull() & (F.col("_prev_id") == F.col(id_col))
+    open_before = same_id & (F.col("_prev_op") != "D")
     opens = (F.col("op") == "I") | ((F.col("op") == "U") & (~open_before | _differs(attrs, "", "_prev_")))
     closes = (F.col("op") == "D") & open_before
-    bounds = prev.where(opens | closes).select(id_col, "op", *attrs, "ts", "_seq", "change_id",
-                                               opens.alias("_opens"))
-    w = Window.partitionBy(id_col).orderBy("_seq", "ts", "change_id")
-    versions = bounds.select(
-        "*",
-        F.lead("ts").over(w).alias("valid_to"),
-        F.sum(F.col("_opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("version"),
-    ).where(F.col("_opens"))
+    bounds = paired.where(opens | closes).select(id_col, "op", *attrs, "ts", "_seq", "change_id",
+                                                 opens.cast("int").alias("_opens"))
+    numbered = global_running(bounds, order, sums=["_opens"], row_number="_b")
+    following = numbered.select((F.col("_b") - 1).alias("_b"), F.col(id_col).alias("_next_id"),
+                                F.col("ts").alias("_next_ts"))
+    linked = numbered.join(following, "_b", "left").withColumn(
+        "valid_to", F.when(F.col("_next_id") == F.col(id_col), F.col("_next_ts")))
+    offsets = numbered.groupBy(id_col).agg(F.min(F.col("running__opens") - F.col("_opens")).alias("_before"))
+    versions = linked.where(F.col("_opens") == 1).join(offsets, id_col)
     return versions.select(
-        id_col, F.col("version").cast("int"), *attrs, F.col("ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        id_col, (F.col("running__opens") - F.col("_before")).cast("int").alias("version"), *attrs,
+        F.col("ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )
 
 

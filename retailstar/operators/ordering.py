@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.sources.tables import materialize
+
 _PID = "_range_part"
 
 
@@ -31,26 +33,29 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def global_running(df: DataFrame, order: list[Column], sums: list[str] = (),
                    row_number: str = "row_number", num_partitions: int | None = None) -> DataFrame:
-    """Add a 1-based ``row_number`` in ``order`` and ``running_<col>`` inclusive running sums."""
+    """Add a 1-based ``row_number`` in ``order`` and ``running_<col>`` inclusive running sums.
+
+    The range-partitioned, locally numbered rows are written once to the
+    shared folder: range bounds come from sampling, so two computations of
+    the same partitioning could disagree; counting partitions and numbering
+    rows from one written copy keeps them consistent, also after a lost
+    executor, and keeps the plan of later steps short.
+    """
     n = _partitions(df, num_partitions)
+    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_mono", F.monotonically_increasing_id()) \
+        .withColumn(_PID, F.spark_partition_id())
+    staged = staged.withColumn("_local_rn", F.col("_mono") - F.shiftleft(F.col(_PID).cast("long"), 33) + 1) \
+        .drop("_mono")
+    staged = materialize(staged, "global_order")
+    local = staged
     if sums:
-        ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
-        local_w = Window.partitionBy(_PID).orderBy(*order)
-        frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = ranged.withColumn("_local_rn", F.row_number().over(local_w))
+        frame = Window.partitionBy(_PID).orderBy("_local_rn").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
         for c in sums:
             local = local.withColumn(f"_local_{c}", F.sum(c).over(frame))
-    else:
-        # Row numbers only: sort each range partition and count its rows in
-        # order with the partition's id counter, with no second shuffle.
-        ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
-            .withColumn("_mono", F.monotonically_increasing_id()) \
-            .withColumn(_PID, F.spark_partition_id())
-        local = ranged.withColumn("_local_rn", F.col("_mono") - F.shiftleft(F.col(_PID).cast("long"), 33) + 1) \
-            .drop("_mono")
-        ranged = ranged.drop("_mono")
-
-    per_part = ranged.groupBy(_PID).agg(
+
+    per_part = staged.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("_part_rows"), *[F.sum(c).alias(f"_part_{c}") for c in sums]
     )
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
