@@ -91,3 +91,14 @@ def test_customer_upserts_ignore_older_changes_arriving_late(spark):
     out = sorted(tuple(r) for r in ingest.upsert_customers(spark, src, dim, store, ck).collect())
     assert [(r[0], r[1], r[2]) for r in out] == [(1, "A", "New"), (3, "Z", "Zed")]
     assert out[1][6] == t.date()
+
+
+def test_sales_ingest_with_a_repeat_horizon(spark):
+    later = T0 + dt.timedelta(days=20)
+    src, ck = _folder(spark, "src"), _folder(spark, "ck")
+    store = TableStore(spark, _folder(spark, "tables"))
+    _land(frame(spark, model.RAW_SALES, [sale(1), sale(2)]), src)
+    ingest.ingest_sales(spark, src, store, ck, repeat_horizon_days=30)
+    _land(frame(spark, model.RAW_SALES, [sale(1, loaded_at=later), sale(3, loaded_at=later)]), src)
+    out = ingest.ingest_sales(spark, src, store, ck, repeat_horizon_days=30)
+    assert sorted(r["sales_id"] for r in out.collect()) == [1, 2, 3]
