@@ -150,7 +150,7 @@ def customer_rfm(star: Star, as_of: str = "2025-12-31") -> DataFrame:
     key = F.col("customer_key").asc()
 
     def score(order: Column, name: str) -> DataFrame:
-        ranked = global_running(per, [order, key], row_number="_pos")
+        ranked = global_running(per, [order, key], row_number="_pos", input_is_written=True)
         return ranked.select("customer_key", ntile_of(F.col("_pos"), n, 5).alias(name))
 
     r = score(F.col("recency_days").desc(), "r_score")
@@ -183,7 +183,8 @@ def customer_revenue_concentration(star: Star, pcts: tuple[int, ...] = (1, 5, 10
     totals = materialize(totals, "customer_revenue_concentration")
     stats = scalar_row(totals, n=F.count(F.lit(1)), grand=F.sum("total"))
     n, grand = stats["n"], stats["grand"]
-    ranked = global_running(totals, [F.col("total").desc(), F.col("customer_key").asc()], sums=["total"])
+    ranked = global_running(totals, [F.col("total").desc(), F.col("customer_key").asc()], sums=["total"],
+                            input_is_written=True)
     tops = {p: F.ceil(F.lit(p) * n / 100).cast("long") for p in pcts}
     picked = ranked.agg(*[
         F.max(F.when(F.col("row_number") == tops[p], F.col("running_total"))).alias(f"s{p}") for p in pcts
@@ -388,7 +389,7 @@ def product_abc_classes(star: Star) -> DataFrame:
     totals = materialize(totals, "product_abc_classes")
     grand = totals.select(F.sum("total_revenue")).scalar()
     ranked = global_running(totals, [F.col("total_revenue").desc(), F.col("product_key").asc()],
-                            sums=["total_revenue"])
+                            sums=["total_revenue"], input_is_written=True)
     share = F.col("running_total_revenue").cast("double") / grand.cast("double")
     return ranked.select(
         "product_key", "total_revenue", share.alias("cum_share"),
