@@ -69,9 +69,6 @@ def _differs(attrs: list[str], left: str, right: str) -> Column:
     return out
 
 
-HISTORY_EXTRA = ["version", "valid_from", "valid_to", "is_current"]
-
-
 def replay_history(initial: DataFrame, changes: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
     """Type 2 versions from an initial open version per id and a cleaned feed.
 

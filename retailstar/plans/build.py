@@ -90,6 +90,7 @@ WHERE rn = 1
 # Quarantine
 # --------------------------------------------------------------------------
 
+# Quarantine reasons, in the order the rules are checked (a row gets the first it breaks).
 QUARANTINE_RULES = ("duplicate", "unknown_date", "unknown_store", "unknown_product",
                     "unknown_customer", "unknown_promotion")
 

@@ -15,12 +15,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Initial shuffle partitions so that each holds about ``target_bytes``.
+
+    Set ``spark.sql.shuffle.partitions`` from the largest shuffle a job does
+    (the deduplicated sale columns for most reports); adaptive execution then
+    coalesces small partitions towards the advisory size and splits skewed
+    ones, so erring high is cheap while erring low spills.
+    """
+    return max(1, -(-shuffled_bytes // target_bytes))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "retailstar",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
