@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar import model
 from retailstar.functions import measures
 from retailstar.operators import changes as ch
 from retailstar.plans.analytics import revenue_drop_alerts
