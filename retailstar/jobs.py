@@ -393,3 +393,7 @@ def category_channel_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_revenue_profile(spark: SparkSession, root: str) -> DataFrame:
     return analytics.weekday_revenue_profile(_star(spark, root))
+
+
+def online_orders_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.online_orders_reconciliation(_star(spark, root))

@@ -66,6 +66,7 @@ CASES = {
     "conversion_funnel_by_channel": traffic.CONVERSION_FUNNEL_BY_CHANNEL_SQL,
     "revenue_per_session": traffic.REVENUE_PER_SESSION_SQL,
     "late_arrival_report": traffic.LATE_ARRIVAL_REPORT_SQL,
+    "online_orders_reconciliation": traffic.ONLINE_ORDERS_RECONCILIATION_SQL,
     "conform_sales": build.CONFORM_SALES_SQL,
     "dedupe_sales": build.DEDUPE_SALES_SQL,
     "quarantine_invalid_sales": build.QUARANTINE_INVALID_SALES_SQL,
