@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, language, main_text, secret_scan, sharding, toxicity
+from retailstar.llm import bpe, decontaminate, language, main_text, secret_scan, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,17 @@ def _fold(parts: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies inside of benchmark passages, and of which items."""
+    found = decontaminate.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), ["doc_id"])
+    n_hit = F.size("hit_words")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"), F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        decontaminate.contaminated(n_hit, F.col("n_words")).alias("contaminated"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by kind, all spans, and a checksum of those found by pattern."""
     found = _table(spark, folder, "documents").select(
