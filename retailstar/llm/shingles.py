@@ -17,9 +17,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def lower_words(text: Column, word: str) -> Column:
-    """All matches of the pattern ``word`` in a text with A-Z lowered; none in a null text."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(word), F.lit(0))
+def split_words(text: Column, separator: str) -> Column:
+    """What stands between matches of the pattern ``separator``; nothing for a null text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
+
+
+def lowered(text: Column) -> Column:
+    """The text with A-Z as a-z and all else as it is."""
+    return F.translate(text, UPPER, LOWER)
 
 
 def hashed(words: Column) -> Column:
