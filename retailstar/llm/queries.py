@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, decontaminate, language, main_text, secret_scan, sharding, toxicity
+from retailstar.llm import bpe, decontaminate, language, line_dedup, main_text, secret_scan, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,6 +90,12 @@ def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents).select("doc_id", "text", "n_dropped")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     pages = _table(spark, folder, "pages")
