@@ -1,9 +1,9 @@
 """Remove repeated lines from a corpus, also if they differ a little.
 
 Equal lines are grouped by a hash. Of every distinct line a MinHash signature is made from character shingles:
-the hashes are dealt to bins, and the least of each bin is kept. Lines that agree in a band of bins are
-candidates; the exact Jaccard similarity of all their shingles decides. Linked lines form groups, and each
-group keeps its first line by ``doc_id`` and position.
+the hashes are dealt to bands, and the least of each band are kept. Lines that agree in a band are candidates;
+the exact Jaccard similarity of all their shingles decides. Linked lines form groups, and each group keeps its
+first line by ``doc_id`` and position.
 """
 
 from __future__ import annotations
@@ -15,41 +15,34 @@ from retailstar.llm.links import linked_groups
 from retailstar.llm.shingles import let, small
 from retailstar.sources.tables import materialize
 
-#: Similarity from which lines count as repeated, and characters in the shingles that it is taken from.
-SIMILAR, SHINGLE = 0.8, 5
-#: Eight bands of four bins: lines of similarity 0.8 agree in one with a probability of 98 %.
-BAND_BITS, BIN_BITS = 3, 5
+#: Jaccard similarity from which lines count as repeated.
+SIMILAR = 0.8
+#: Shingles are dealt to eight bands by their first bits; each band is told by its three least hashes.
+#: Lines of similarity 0.8 agree in a band with a probability of 99 %.
+BAND_BITS, LEAST = 3, 3
 
 
-def bands(line: Column) -> Column:
-    """Hashes of the bands of a line's MinHash signature.
-
-    The signature's shingles start where words start: six characters of a word with three of the next.
-    """
-    def shingled(words: Column) -> Column:
-        return F.sort_array(F.transform(words, lambda w, i: F.xxhash64(F.substring(w, 1, 6), F.substring(F.get(words, i + 1), 1, 3))))
+def shingles(line: Column) -> Column:
+    """Sorted hashes of a line's character shingles: the runs from the start of a word to the end of the next."""
+    return let(F.split(line, " "), lambda words: F.sort_array(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))))
 
-    def top(value: Column, bits: int) -> Column:
-        return F.shiftright(value, 64 - bits)
 
-    def least(hashes: Column) -> Column:
-        return F.filter(hashes, lambda h, i: (i == 0) | (top(h, BIN_BITS) != top(F.get(hashes, i - 1), BIN_BITS)))
-
-    def banded(kept: Column) -> Column:
-        def ending(h: Column, i: Column) -> Column:
-            band, after = top(h, BAND_BITS), F.get(kept, i + 1)
-            before = (F.get(kept, F.greatest(i - n, F.lit(0))) for n in range(1, 1 << BIN_BITS - BAND_BITS))
-            own = (F.when(top(b, BAND_BITS) == band, b) for b in before)
-            return F.when(after.isNull() | (top(after, BAND_BITS) != band), F.xxhash64(h, *own))
-        return F.filter(F.transform(kept, ending), lambda b: b.isNotNull())
+def bands(line: Column) -> Column:
+    """Hashes of the bands of a line's MinHash signature."""
 
-    return let(let(let(F.split(line, " "), shingled), least), banded)
+    def band(value: Column) -> Column:
+        return F.shiftright(value, 64 - BAND_BITS)
 
+    def signed(hashes: Column) -> Column:
+        def starting(h: Column, i: Column) -> Column:
+            following = (F.get(hashes, i + n) for n in range(1, LEAST))
+            return F.when(
+                (i == 0) | (band(h) != band(F.get(hashes, i - 1))),
+                F.xxhash64(h, *(F.when(band(f) == band(h), f) for f in following)),
+            )
+        return F.array_compact(F.transform(hashes, starting))
 
-def shingle_set(line: Column) -> Column:
-    """Hashes of all distinct runs of five characters; of the whole line if it is shorter."""
-    last = F.greatest(F.char_length(line) - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(line, i, F.lit(SHINGLE)))))
+    return let(shingles(line), signed)
 
 
 def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -65,7 +58,7 @@ def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     ).distinct()
     pairs = materialize(pairs, "line_pairs")
     wanted = materialize(pairs.select("a").unionAll(pairs.select("b")).distinct(), "compared_lines")
-    sets = texts.join(small(wanted), "a").dropDuplicates(["a"]).select("a", shingle_set(F.col("line")).alias("set"))
+    sets = texts.join(small(wanted), "a").dropDuplicates(["a"]).select("a", F.array_distinct(shingles(F.col("line"))).alias("set"))
     sets = materialize(sets, "line_shingles")
     both = pairs.join(sets, "a").withColumnRenamed("set", "left").join(sets.select(F.col("a").alias("b"), F.col("set").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))

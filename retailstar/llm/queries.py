@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, decontaminate, language, line_dedup, main_text, secret_scan, sharding, toxicity
+from retailstar.llm import bpe, decontaminate, language, line_dedup, main_text, ngram_join, secret_scan, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +28,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles of each document and the group of near-equal documents that it belongs to."""
+    return ngram_join.shingle_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by kind, all spans, and a checksum of those found by pattern."""
     found = _table(spark, folder, "documents").select(
