@@ -60,6 +60,11 @@ def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = materialize(pairs.select("a").unionAll(pairs.select("b")).distinct(), "compared_lines")
     sets = texts.join(small(wanted), "a").dropDuplicates(["a"]).select("a", F.array_distinct(shingles(F.col("line"))).alias("set"))
     sets = materialize(sets, "line_shingles")
+    # Sets of too different sizes can't be similar; their pairs go before any set is shuffled.
+    sizes = sets.select("a", F.size("set").alias("n"))
+    pairs = pairs.join(sizes, "a").join(sizes.select(F.col("a").alias("b"), F.col("n").alias("m")), "b").where(
+        F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
+    ).select("a", "b")
     both = pairs.join(sets, "a").withColumnRenamed("set", "left").join(sets.select(F.col("a").alias("b"), F.col("set").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(shared >= SIMILAR * (F.size("left") + F.size("right") - shared)).select("a", "b")
