@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -33,7 +34,7 @@ COUNTED = 200_000
 
 def terms(text: str | None) -> set[str]:
     """Distinct lower-case words between white space, without surrounding punctuation."""
-    return {w.strip(".,;:!?\"'()|") for w in text.lower().split()} - {""} if text else set()
+    return {w.strip(".,;:!?\"'()|") for w in set(text.lower().split())} - {""} if text else set()
 
 
 def lexicon(text: Column, documents: DataFrame) -> frozenset[str]:
@@ -60,6 +61,15 @@ def lexicon(text: Column, documents: DataFrame) -> frozenset[str]:
     return frozenset(r["term"] for r in kept.select("term").toLocalIterator())
 
 
+@lru_cache(maxsize=500_000)
+def _subsets(term: str) -> tuple[bytes, tuple[int, ...]]:
+    """A term's bytes and the subsets that it belongs to."""
+    data = term.encode("utf-8", "replace")
+    place = zlib.crc32(data)
+    own = ((size, (place >> 2 * size) % share) for size, share in enumerate(SHARES))
+    return data, tuple(size * SUBSETS + subset for size, subset in own if subset < SUBSETS)
+
+
 def fingerprint(words: set[str], known: frozenset[str]) -> str:
     """Four hexadecimal digits for each subset; ``0000`` where the document has no term."""
     chosen = words & known
@@ -67,12 +77,9 @@ def fingerprint(words: set[str], known: frozenset[str]) -> str:
         chosen = words
     hashes: dict[int, int] = {}
     for term in sorted(chosen):
-        data = term.encode("utf-8", "replace")
-        place = zlib.crc32(data)
-        for size, share in enumerate(SHARES):
-            if (subset := (place >> 2 * size) % share) < SUBSETS:
-                at = size * SUBSETS + subset
-                hashes[at] = zlib.crc32(data, hashes.get(at, size + 1))
+        data, own = _subsets(term)
+        for at in own:
+            hashes[at] = zlib.crc32(data, hashes.get(at, at // SUBSETS + 1))
     return "".join(f"{hashes[i] % 65535 + 1:04x}" if i in hashes else EMPTY for i in range(SUBSETS * len(SHARES)))
 
 

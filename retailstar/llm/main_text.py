@@ -50,7 +50,7 @@ class PageWeights:
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
-    other: float = -1.0
+    other: float = -0.25
 
 
 def page_items(page: str) -> list[tuple[str, str]]:
