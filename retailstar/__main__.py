@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
-    spark = build_session(args.master or "local[*]", shuffle_partitions=args.shuffle_partitions)
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.raw)
     if args.out:
         result.write.parquet(args.out)

@@ -32,8 +32,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def global_running(df: DataFrame, order: list[Column], sums: list[str] = (),
-                   row_number: str = "row_number", num_partitions: int | None = None,
-                   input_is_written: bool = False) -> DataFrame:
+                   row_number: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``row_number`` in ``order`` and ``running_<col>`` inclusive running sums.
 
     The range-partitioned, locally numbered rows are written once to the
@@ -41,9 +40,7 @@ def global_running(df: DataFrame, order: list[Column], sums: list[str] = (),
     the same partitioning could disagree when the input comes from a shuffle
     (its row order varies); counting partitions and numbering rows from one
     written copy keeps them consistent, also after a lost executor, and keeps
-    the plan of later steps short. When ``df`` is a scan of written files its
-    partitions and their order are fixed, every computation samples the same
-    bounds, and the extra write is skipped (``input_is_written``).
+    the plan of later steps short.
     """
     n = _partitions(df, num_partitions)
     staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
@@ -51,8 +48,7 @@ def global_running(df: DataFrame, order: list[Column], sums: list[str] = (),
         .withColumn(_PID, F.spark_partition_id())
     staged = staged.withColumn("_local_rn", F.col("_mono") - F.shiftleft(F.col(_PID).cast("long"), 33) + 1) \
         .drop("_mono")
-    if not input_is_written:
-        staged = materialize(staged, "global_order")
+    staged = materialize(staged, "global_order")
     local = staged
     if sums:
         frame = Window.partitionBy(_PID).orderBy("_local_rn").rowsBetween(Window.unboundedPreceding,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar import model
+from retailstar.functions.measures import ratio
 from retailstar.functions import calendar, measures, text
 from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of
@@ -150,7 +151,7 @@ def customer_rfm(star: Star, as_of: str = "2025-12-31") -> DataFrame:
     key = F.col("customer_key").asc()
 
     def score(order: Column, name: str) -> DataFrame:
-        ranked = global_running(per, [order, key], row_number="_pos", input_is_written=True)
+        ranked = global_running(per, [order, key], row_number="_pos")
         return ranked.select("customer_key", ntile_of(F.col("_pos"), n, 5).alias(name))
 
     r = score(F.col("recency_days").desc(), "r_score")
@@ -183,16 +184,14 @@ def customer_revenue_concentration(star: Star, pcts: tuple[int, ...] = (1, 5, 10
     totals = materialize(totals, "customer_revenue_concentration")
     stats = scalar_row(totals, n=F.count(F.lit(1)), grand=F.sum("total"))
     n, grand = stats["n"], stats["grand"]
-    ranked = global_running(totals, [F.col("total").desc(), F.col("customer_key").asc()], sums=["total"],
-                            input_is_written=True)
+    ranked = global_running(totals, [F.col("total").desc(), F.col("customer_key").asc()], sums=["total"])
     tops = {p: F.ceil(F.lit(p) * n / 100).cast("long") for p in pcts}
     picked = ranked.agg(*[
         F.max(F.when(F.col("row_number") == tops[p], F.col("running_total"))).alias(f"s{p}") for p in pcts
     ])
     rows = [
         picked.select(F.lit(p).cast("int").alias("pct"), tops[p].alias("top_customers"),
-                      (F.coalesce(F.col(f"s{p}"), F.lit(0)).cast("double") / grand.cast("double"))
-                      .alias("revenue_share"))
+                      ratio(F.coalesce(F.col(f"s{p}"), F.lit(0)), grand).alias("revenue_share"))
         for p in pcts
     ]
     out = rows[0]
@@ -389,8 +388,8 @@ def product_abc_classes(star: Star) -> DataFrame:
     totals = materialize(totals, "product_abc_classes")
     grand = totals.select(F.sum("total_revenue")).scalar()
     ranked = global_running(totals, [F.col("total_revenue").desc(), F.col("product_key").asc()],
-                            sums=["total_revenue"], input_is_written=True)
-    share = F.col("running_total_revenue").cast("double") / grand.cast("double")
+                            sums=["total_revenue"])
+    share = ratio(F.col("running_total_revenue"), grand)
     return ranked.select(
         "product_key", "total_revenue", share.alias("cum_share"),
     ).withColumn("abc_class", F.when(F.col("cum_share") <= 0.80, "A").when(F.col("cum_share") <= 0.95, "B")

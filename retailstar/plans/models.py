@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.functions.measures import ratio
 from retailstar.functions import calendar
 from retailstar.plans.analytics import customer_rfm
 from retailstar.plans.star import Star, enriched_lines
@@ -40,7 +41,7 @@ def daily_revenue_forecast(star: Star, train_end: str = "2025-12-03", horizon: i
     recent = F.sum(F.when(F.col("full_date") > F.date_sub(end, 28), F.col("actual")))
     year_ago = F.sum(F.when((F.col("full_date") <= F.date_sub(end, season))
                             & (F.col("full_date") > F.date_sub(end, season + 28)), F.col("actual")))
-    growth = actual.select((recent / year_ago).alias("g")).scalar()
+    growth = actual.select(ratio(recent, year_ago).alias("g")).scalar()
 
     targets = star.spark.range(1, horizon + 1).select(F.date_add(end, F.col("id").cast("int")).alias("full_date"))
     lookup = actual.select(F.col("full_date").alias("_d"), F.col("actual"))

@@ -223,7 +223,7 @@ JOIN dim_store st ON s.store_key = st.store_key
 
 def customers_without_purchases(star: Star) -> DataFrame:
     """Customers whose key appears in no sale row."""
-    return star.dim_customer.join(star.sale_rows.select("customer_key"), "customer_key", "left_anti") \
+    return star.dim_customer.join(star.sale_rows.select("customer_key").distinct(), "customer_key", "left_anti") \
         .select("first_name", "last_name", "email")
 
 
@@ -235,7 +235,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.customer_key = c.customer_k
 
 def products_never_sold(star: Star) -> DataFrame:
     """Products whose key appears in no sale row, active or not."""
-    return star.dim_product.join(star.sale_rows.select("product_key"), "product_key", "left_anti") \
+    return star.dim_product.join(star.sale_rows.select("product_key").distinct(), "product_key", "left_anti") \
         .select("product_name", "category", "unit_price")
 
 

@@ -33,10 +33,12 @@ def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = 256 * 1024 *
     return max(1, -(-shuffled_bytes // target_bytes))
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "retailstar",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "retailstar",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:  # else the one that spark-submit names
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

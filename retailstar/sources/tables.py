@@ -43,7 +43,9 @@ class TableStore:
         if name not in self._logs:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).json(self._log(name)).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._logs[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return list(self._logs[name])

@@ -47,15 +47,12 @@ def _source(spark: SparkSession, schema: T.StructType, folder: str, max_files: i
 
 
 def ingest_sales(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                 table: str = "fact_sales", max_files: int = 1, repeat_horizon_days: int | None = None) -> DataFrame:
+                 table: str = "fact_sales", max_files: int = 1) -> DataFrame:
     """Append each newly arrived sale line once, keeping the first delivery of each sales_id.
 
     Within a micro-batch the earliest copy of an id is kept; ids already in
     the fact table are dropped by an anti-join on the table's sales_id
-    column. By default every loaded row is compared (exact however late a
-    repeat arrives); ``repeat_horizon_days`` limits the comparison to rows
-    loaded that many days before the batch's earliest arrival, which Parquet
-    statistics prune cheaply because the table is written in arrival order.
+    column, however late a repeat arrives.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -64,9 +61,6 @@ def ingest_sales(spark: SparkSession, source: str, store: TableStore, checkpoint
         fresh = first_delivery(batch, columns=RAW_SALES_COLUMNS)
         if store.exists(table):
             loaded = store.read_all(table, model.RAW_SALES)
-            if repeat_horizon_days is not None:
-                earliest = batch.select(F.min("loaded_at")).scalar()
-                loaded = loaded.where(F.col("loaded_at") >= earliest - F.make_interval(days=F.lit(repeat_horizon_days)))
             fresh = fresh.join(loaded.select("sales_id"), "sales_id", "left_anti")
         store.commit(table, fresh.select(*RAW_SALES_COLUMNS), mark=str(batch_id))
 

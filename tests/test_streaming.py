@@ -93,12 +93,12 @@ def test_customer_upserts_ignore_older_changes_arriving_late(spark):
     assert out[1][6] == t.date()
 
 
-def test_sales_ingest_with_a_repeat_horizon(spark):
+def test_sales_ingest_finds_late_repeats(spark):
     later = T0 + dt.timedelta(days=20)
     src, ck = _folder(spark, "src"), _folder(spark, "ck")
     store = TableStore(spark, _folder(spark, "tables"))
     _land(frame(spark, model.RAW_SALES, [sale(1), sale(2)]), src)
-    ingest.ingest_sales(spark, src, store, ck, repeat_horizon_days=30)
+    ingest.ingest_sales(spark, src, store, ck)
     _land(frame(spark, model.RAW_SALES, [sale(1, loaded_at=later), sale(3, loaded_at=later)]), src)
-    out = ingest.ingest_sales(spark, src, store, ck, repeat_horizon_days=30)
+    out = ingest.ingest_sales(spark, src, store, ck)
     assert sorted(r["sales_id"] for r in out.collect()) == [1, 2, 3]
