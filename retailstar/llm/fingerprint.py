@@ -61,7 +61,7 @@ def lexicon(text: Column, documents: DataFrame) -> frozenset[str]:
     return frozenset(r["term"] for r in kept.select("term").toLocalIterator())
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=100_000)
 def _subsets(term: str) -> tuple[bytes, tuple[int, ...]]:
     """A term's bytes and the subsets that it belongs to."""
     data = term.encode("utf-8", "replace")
