@@ -85,8 +85,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     ), "distinct_lines")
     groups = linked_groups(similar_lines(distinct, lines.select("a", "line")))
     grouped = distinct.drop("bands").join(groups.withColumnRenamed("node", "a"), "a", "left")
-    firsts = grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept"))
-    repeated = grouped.where("n > 1 or root is not null").join(firsts, "root", "left").select(
+    firsts = materialize(grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept")), "first_lines")
+    repeated = grouped.where("n > 1 or root is not null").join(small(firsts), "root", "left").select(
         "a", "b", F.coalesce("kept", "first").alias("kept")
     )
     repeated = materialize(repeated, "repeated_lines")
