@@ -15,16 +15,20 @@ from retailstar.llm.links import linked_groups
 from retailstar.llm.shingles import let, small
 from retailstar.sources.tables import materialize
 
-#: Jaccard similarity from which lines count as repeated.
-SIMILAR = 0.8
+#: Jaccard similarity from which lines count as repeated, and characters in the shingles that it is taken from.
+SIMILAR, SHINGLE = 0.8, 5
 #: Shingles are dealt to eight bands by their first bits; each band is told by its three least hashes.
 #: Lines of similarity 0.8 agree in a band with a probability of 99 %.
 BAND_BITS, LEAST = 3, 3
 
 
 def shingles(line: Column) -> Column:
-    """Sorted hashes of a line's character shingles: the runs from the start of a word to the end of the next."""
-    return let(F.split(line, " "), lambda words: F.sort_array(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))))
+    """Sorted hashes of all runs of five characters; of the whole line if it is shorter."""
+    # Four bytes a character, so that no run is searched for from the start of the line.
+    last = F.greatest(F.char_length(line) - SHINGLE, F.lit(0))
+    return let(F.encode(line, "UTF-32"), lambda code: F.sort_array(F.transform(
+        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(code, i * 4 + 1, F.lit(4 * SHINGLE)))
+    )))
 
 
 def bands(line: Column) -> Column:

@@ -50,6 +50,12 @@ def test_lines_are_kept_once(spark):
     ])
 
 
+def test_lines_with_a_changed_letter_are_repeats(spark):
+    line = "the quick brown fox jumps over the lazy dog near the old mill"
+    found = line_dedup.drop_repeated_lines(table(spark, [(1, line), (2, line.replace("lazy", "hazy")), (3, line.replace("quick brown", "slow grey"))]))
+    assert {r.doc_id: r.n_dropped for r in found.collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_shards_are_even_with_a_hot_key(spark):
     rows = table(spark, [(1, "a")] * 70 + [(n, None) for n in range(40)] + [(None, "b")] * 5)
     found = sharding.assign_shards(rows, "doc_id", 4).collect()
