@@ -1,9 +1,9 @@
 """Remove repeated lines from a corpus, also if they differ a little.
 
-Equal lines are grouped by a hash. Of every distinct line a MinHash signature is made from character shingles:
-the hashes are dealt to bands, and the least of each band are kept. Lines that agree in a band are candidates;
-the exact Jaccard similarity of all their shingles decides. Linked lines form groups, and each group keeps its
-first line by ``doc_id`` and position.
+Equal lines are grouped by a hash. Of every distinct line a MinHash signature is made from its runs of five
+characters: their hashes are dealt to bins, the least of each bin is kept, and bins are joined to bands. Lines that
+agree in a band are candidates; the exact Jaccard similarity of all their shingles decides. Linked lines form groups,
+and each group keeps its first line by ``doc_id`` and position.
 """
 
 from __future__ import annotations
@@ -17,61 +17,113 @@ from retailstar.sources.tables import materialize
 
 #: Jaccard similarity from which lines count as repeated, and characters in the shingles that it is taken from.
 SIMILAR, SHINGLE = 0.8, 5
-#: Shingles are dealt to eight bands by their first bits; each band is told by its three least hashes.
-#: Lines of similarity 0.8 agree in a band with a probability of 99 %.
-BAND_BITS, LEAST = 3, 3
+#: Shingles are dealt to 32 bins by their first bits, four bins to a band; a band is told by its first three minima.
+#: Lines of similarity 0.8 agree in a band, and in enough bins to be compared, with a probability of 99 %.
+BIN_BITS, BAND_BITS, LEAST = 5, 3, 3
+#: Every second bin leaves four bits in a line's sketch; candidates differ in at most so many of the 16.
+SKETCHED = 8
+#: Lines of a band that are all compared at once; lines in a block of a larger band.
+PAIRED, BLOCK = 24, 4096
 
 
 def shingles(line: Column) -> Column:
-    """Sorted hashes of all runs of five characters; of the whole line if it is shorter."""
+    """Hashes of all runs of five characters; of the whole line if it is shorter."""
     # Four bytes a character, so that no run is searched for from the start of the line.
     last = F.greatest(F.char_length(line) - SHINGLE, F.lit(0))
-    return let(F.encode(line, "UTF-32"), lambda code: F.sort_array(F.transform(
+    return let(F.encode(line, "UTF-32"), lambda code: F.transform(
         F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(code, i * 4 + 1, F.lit(4 * SHINGLE)))
-    )))
+    ))
 
 
-def bands(line: Column) -> Column:
-    """Hashes of the bands of a line's MinHash signature."""
+def _top(value: Column, bits: int) -> Column:
+    return F.shiftright(value, 64 - bits)
 
-    def band(value: Column) -> Column:
-        return F.shiftright(value, 64 - BAND_BITS)
 
-    def signed(hashes: Column) -> Column:
-        def starting(h: Column, i: Column) -> Column:
-            following = (F.get(hashes, i + n) for n in range(1, LEAST))
-            return F.when(
-                (i == 0) | (band(h) != band(F.get(hashes, i - 1))),
-                F.xxhash64(h, *(F.when(band(f) == band(h), f) for f in following)),
-            )
-        return F.array_compact(F.transform(hashes, starting))
+def minima(line: Column) -> Column:
+    """The least shingle hash of each bin that has one, in order."""
+    return let(F.sort_array(shingles(line)), lambda hashes: F.filter(
+        hashes, lambda h, i: (i == 0) | (_top(h, BIN_BITS) != _top(F.get(hashes, i - 1), BIN_BITS))
+    ))
 
-    return let(shingles(line), signed)
+
+def bands(least: Column) -> Column:
+    """Hashes of the bands of a signature, from its ``minima``."""
+
+    def starting(h: Column, i: Column) -> Column:
+        following = (F.get(least, i + n) for n in range(1, LEAST))
+        return F.when(
+            (i == 0) | (_top(h, BAND_BITS) != _top(F.get(least, i - 1), BAND_BITS)),
+            F.xxhash64(h, *(F.when(_top(f, BAND_BITS) == _top(h, BAND_BITS), f) for f in following)),
+        )
+
+    return F.array_compact(F.transform(least, starting))
+
+
+def sketch(least: Column) -> Column:
+    """Four bits of the minimum of every second bin, in one number."""
+
+    def add(found: Column, h: Column) -> Column:
+        at = (_top(h, BIN_BITS - 1) + (1 << BIN_BITS - 2)).cast("int") * 4
+        kept = F.when(_top(h, BIN_BITS) % 2 == 0, h.bitwiseAND(F.lit(15))).otherwise(F.lit(0).cast("long"))
+        return found.bitwiseOR(F.call_function("shiftleft", kept, at))
+
+    return F.aggregate(least, F.lit(0).cast("long"), add)
+
+
+def signature(line: Column) -> Column:
+    """What is kept of a line to find candidates: its ``sketch`` and its ``bands``."""
+    return let(minima(line), lambda least: F.struct(sketch(least).alias("sketch"), bands(least).alias("bands")))
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether the sketches of two lines allow for similarity."""
+    other = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
+    other = other.bitwiseOR(F.shiftrightunsigned(other, 2))
+    other = other.bitwiseOR(F.shiftrightunsigned(other, 1)).bitwiseAND(F.lit(0x1111111111111111))
+    return F.bit_count(other) <= SKETCHED
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose exact similarity reaches the bound."""
+    pairs = materialize(pairs.distinct(), "line_pairs")
+    wanted = materialize(pairs.select("a").unionAll(pairs.select("b")).distinct(), "compared_lines")
+    found = materialize(texts.join(small(wanted), "a").dropDuplicates(["a"]).select("a", "line"), "compared_texts")
+    both = pairs.join(found, "a").withColumnRenamed("line", "left").join(found.select(F.col("a").alias("b"), F.col("line").alias("right")), "b")
+    sets = both.select("a", "b", *(F.array_distinct(shingles(F.col(c))).alias(c) for c in ("left", "right")))
+    similar = let(F.struct("left", "right"), lambda s: let(
+        F.size(F.array_intersect(s["left"], s["right"])),
+        lambda shared: shared >= SIMILAR * (F.size(s["left"]) + F.size(s["right"]) - shared),
+    ))
+    return materialize(sets.where(similar).select("a", "b"), "similar_lines")
 
 
 def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct lines whose exact similarity reaches the bound.
+    """Links (a, b) that hold together all distinct lines which a chain of similar candidates connects.
 
-    ``lines`` has the hash ``a`` and the ``bands`` of each distinct line, ``texts`` the hash and the text. Lines
-    of a band are compared with its least and its greatest hash, so a band makes no more pairs than lines.
+    ``lines`` has the hash ``a`` and the ``signature`` of each distinct line, ``texts`` the hash and the text. All lines
+    of a small band are compared. Those of a larger one are first compared with its least and greatest hash; then
+    only lines that no chain connects yet are compared with each other, so many copies of a line make few pairs.
     """
-    banded = lines.select("a", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    pairs = banded.join(ends, "band").select("a", F.explode(F.array("low", "high")).alias("b")).where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
-    pairs = materialize(pairs, "line_pairs")
-    wanted = materialize(pairs.select("a").unionAll(pairs.select("b")).distinct(), "compared_lines")
-    sets = texts.join(small(wanted), "a").dropDuplicates(["a"]).select("a", F.array_distinct(shingles(F.col("line"))).alias("set"))
-    sets = materialize(sets, "line_shingles")
-    # Sets of too different sizes can't be similar; their pairs go before any set is shuffled.
-    sizes = sets.select("a", F.size("set").alias("n"))
-    pairs = pairs.join(sizes, "a").join(sizes.select(F.col("a").alias("b"), F.col("n").alias("m")), "b").where(
-        F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
-    ).select("a", "b")
-    both = pairs.join(sets, "a").withColumnRenamed("set", "left").join(sets.select(F.col("a").alias("b"), F.col("set").alias("right")), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(shared >= SIMILAR * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    banded = lines.select("a", "signature.sketch", F.explode("signature.bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("n")).where("low < high")
+    members = materialize(banded.join(shared, "band"), "shared_bands")
+    few, many = members.where(F.col("n") <= PAIRED), members.where(F.col("n") > PAIRED)
+    near = few.alias("x").join(few.alias("y"), "band").where((F.col("x.a") < F.col("y.a")) & _alike("x", "y")).select("x.a", F.col("y.a").alias("b"))
+    ends = many.select("a", F.explode(F.array("low", "high")).alias("b")).where("a <> b")
+    links = _compared(near.unionAll(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), texts)
+
+    roots = linked_groups(links).withColumnRenamed("node", "a")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    apart = materialize(many.join(roots, "a", "left").select(
+        "a", "band", "sketch", F.coalesce("root", "a").alias("root"), F.pmod("a", blocks).cast("int").alias("block"),
+        F.sequence(F.lit(0), blocks - 1).alias("blocks"),
+    ), "large_bands")
+    first = apart.withColumnRenamed("block", "one").withColumn("two", F.explode("blocks")).alias("x")
+    second = apart.withColumnRenamed("block", "two").withColumn("one", F.explode("blocks")).alias("y")
+    rest = first.join(second, ["band", "one", "two"]).where(
+        (F.col("x.a") < F.col("y.a")) & (F.col("x.root") != F.col("y.root")) & _alike("x", "y")
+    ).select("x.a", F.col("y.a").alias("b"))
+    return links.unionAll(_compared(rest, texts))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -85,10 +137,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id", key.alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     ).where(F.trim("line") != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     distinct = materialize(lines.groupBy("a", "b").agg(
-        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first(bands(F.col("line"))).alias("bands")
+        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first(signature(F.col("line"))).alias("signature")
     ), "distinct_lines")
     groups = linked_groups(similar_lines(distinct, lines.select("a", "line")))
-    grouped = distinct.drop("bands").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    grouped = distinct.drop("signature").join(groups.withColumnRenamed("node", "a"), "a", "left")
     firsts = materialize(grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept")), "first_lines")
     repeated = grouped.where("n > 1 or root is not null").join(small(firsts), "root", "left").select(
         "a", "b", F.coalesce("kept", "first").alias("kept")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from retailstar.llm import decontaminate, line_dedup, ngram_join, sharding
 
 WORDS = [f"w{n}" for n in range(60)]
@@ -56,6 +58,17 @@ def test_lines_with_a_changed_letter_are_repeats(spark):
     assert {r.doc_id: r.n_dropped for r in found.collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_similar_lines_are_linked_whatever_else_shares_their_band(spark):
+    for others in (10, 60):
+        texts = [(n, f"{n * 7919} " * 12) for n in range(others)]
+        line = "the quick brown fox jumps over the lazy dog near the old mill"
+        texts[4], texts[7] = (4, line), (7, line.replace("lazy", "hazy"))
+        lines = table(spark, texts, "a long, line string")
+        signature = line_dedup.signature(F.col("line")).withField("bands", F.array(F.lit(1).cast("long")))
+        found = line_dedup.similar_lines(lines.select("a", signature.alias("signature")), lines)
+        assert [tuple(r) for r in found.collect()] == [(4, 7)]
+
+
 def test_shards_are_even_with_a_hot_key(spark):
     rows = table(spark, [(1, "a")] * 70 + [(n, None) for n in range(40)] + [(None, "b")] * 5)
     found = sharding.assign_shards(rows, "doc_id", 4).collect()
