@@ -15,10 +15,13 @@ from retailstar.sources.tables import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a language; one that comes without gets the language found."""
+    """Keep documents with a letter; one that comes without a language gets the one found.
+
+    Where no document names its language, none can be learned, and ``lang`` stays null.
+    """
     model = language.train(language.training_rows(docs, F.lit(True)))
-    found = language.identify_language(F.col("text"), model)["language"]
-    kept = docs.withColumn("_language", found).where(F.col("_language") != language.UNDETERMINED)
+    found = F.nullif(language.identify_language(F.col("text"), model)["language"], F.lit(language.UNDETERMINED))
+    kept = docs.withColumn("_language", found).where(F.col("_language").isNotNull() | F.col("text").rlike(r"\p{L}"))
     return kept.withColumn("lang", F.coalesce("lang", "_language")).drop("_language")
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retailstar.llm import decontaminate, line_dedup, ngram_join, sharding
 
 WORDS = [f"w{n}" for n in range(60)]
@@ -69,6 +70,12 @@ def test_similar_lines_are_linked_whatever_else_shares_their_band(spark):
         assert [tuple(r) for r in found.collect()] == [(4, 7)]
 
 
+def test_unlabelled_documents_are_kept_without_a_language(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    found = corpus_pipeline.known_language(spark, table(spark, rows, "doc_id long, text string, lang string"), "")
+    assert sorted(tuple(r) for r in found.collect()) == rows[:2]
+
+
 def test_shards_are_even_with_a_hot_key(spark):
     rows = table(spark, [(1, "a")] * 70 + [(n, None) for n in range(40)] + [(None, "b")] * 5)
     found = sharding.assign_shards(rows, "doc_id", 4).collect()
