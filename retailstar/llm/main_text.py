@@ -10,8 +10,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,8 @@ MARKS = re.compile(
     re.IGNORECASE,
 )
 LABELS = frozenset(("article", "main"))
+#: An article element with no more than this share of the page's words only points to another page.
+TEASER = 0.1
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header"
     " hr html li main ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -54,35 +56,65 @@ class PageWeights:
 
 
 def page_items(page: str) -> list[tuple[str, str]]:
-    """Tags (name, with / in front if closing) and texts ("" and the text) outside of what is never article text."""
-    items, at, skipped, depth, labelled = [], 0, "", 0, 0
+    """Tags (name, with / in front if closing) and texts ("" and the text) outside of what is never article text.
+
+    "aside" stands for an element that is left out. It also stands before one that looks like it but holds the article.
+    """
+    tags, texts, before, at = [], [], [0], 0
+    ends, opened = {}, defaultdict(list)
     for m in TOKENS.finditer(page):
-        if not skipped and m.start() > at:
-            items.append(("", page[at:m.start()]))
-        at = m.end()
-        name = (m[3] or "").lower()
-        if not name:
-            continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if m[2] else 0 if m[4].endswith("/") else 1
-                skipped = skipped if depth else ""
-            continue
-        labelled += (-1 if m[2] else 1) * (name in LABELS)
-        unwanted = name in ASIDE or name == "header" and labelled <= 0 or m[4] and MARKS.search(m[4])
-        if unwanted and not m[2] and name not in VOID and name not in ("html", "body") and _closes(page, name, at):
-            skipped, depth = name, 1
+        texts.append(page[at:m.start()])
+        before.append(before[-1] + len(texts[-1].split()))
+        at, name = m.end(), (m[3] or "").lower()
+        if m[2] and opened[name]:
+            ends[opened[name].pop()] = len(tags)
+        elif name and not m[2] and name not in VOID and not m[4].endswith("/"):
+            opened[name].append(len(tags))
+        tags.append((name, m[2], m[4]))
+    texts.append(page[at:])
+    holds_article = _article_test(tags, ends, before, before[-1] + len(texts[-1].split()))
+    items, i, labelled = [], 0, 0
+    while i < len(tags):
+        if texts[i]:
+            items.append(("", texts[i]))
+        name, closing, attributes = tags[i]
+        if i in ends and name not in ("html", "body") and (
+            name in ASIDE or name == "header" and labelled <= 0 or attributes and MARKS.search(attributes)
+        ):
             items.append(("aside", ""))
-        else:
-            items.append((("/" if m[2] else "") + name, ""))
-    if not skipped and at < len(page):
-        items.append(("", page[at:]))
+            if not holds_article(i):
+                i = ends[i] + 1
+                continue
+        if name:
+            labelled += (-1 if closing else 1) * (name in LABELS)
+            items.append((("/" if closing else "") + name, ""))
+        i += 1
+    if texts[i]:
+        items.append(("", texts[i]))
     return items
 
 
-def _closes(page: str, name: str, at: int) -> bool:
-    """Whether an element has an end tag at all; without one only its own tag is left out."""
-    return re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at) is not None
+def _article_test(tags: list[tuple], ends: dict[int, int], before: list[int], total: int) -> Callable[[int], bool]:
+    """Whether the element that starts at a tag is or contains the article, or most words of a page without one beside it.
+
+    ``ends`` has the end tag of each start tag, ``before`` the words before each tag at the next place.
+    """
+    def words(i: int) -> int:
+        return before[ends[i] + 1] - before[i + 1]
+
+    articles = []
+    for label in LABELS:
+        longest = max((i for i in ends if tags[i][0] == label), key=words, default=None)
+        if longest is not None and words(longest) > TEASER * total:
+            articles.append((longest, ends[longest]))
+
+    def test(i: int) -> bool:
+        end = ends[i]
+        return any(i <= a and b <= end for a, b in articles) or (
+            tags[i][0] not in ASIDE - {"form"} and 2 * words(i) > total and not any(b < i or end < a for a, b in articles)
+        )
+
+    return test
 
 
 def learn_weights(pages: Iterable[str | None]) -> PageWeights:

@@ -55,6 +55,16 @@ def test_main_text_of_an_article_with_menus_around_it():
     assert [main_text.main_text(p, weights) for p in (None, "", "<p>")] == ["", "", ""]
 
 
+def test_main_text_inside_of_wrappers_named_after_what_is_beside_it():
+    text = "One two three four five six seven eight nine ten eleven twelve"
+    for page in (
+        f'<div class="layout has-sidebar"><article><p>{text}</p></article><div class=sidebar>Links</div></div>',
+        f'<article class="post comments-open"><p>{text}</p></article><div id=comments><p>{text} {text}</p></div>',
+        f'<form id=page><div class="header-fixed"><p>{text}</p></div><div class=menu>Home</div></form>',
+    ):
+        assert main_text.main_text(f"<html><body>{page}</body></html>", main_text.PageWeights()) == text
+
+
 def test_language_of_words_in_mixed_text():
     rows = [("the cat and the dog run with that", "en"), ("der hund und die katze nicht mit dem", "de")] * 20
     labeller = language.Labeller(language.train(rows))
