@@ -24,9 +24,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Strings tested for token efficiency, and the fewest characters a token of ordinary text has.
+#: Strings tested for token efficiency, and the fewest characters a token of ordinary text has. Of random letters
+#: with digits, 1 % at most reach it; long ordinary words have more than 2.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-CHARACTERS_PER_TOKEN = 1.6
+CHARACTERS_PER_TOKEN = 1.9
 #: Digests (MD5, SHA-1, SHA-2), numbers and UUIDs are identifiers, not secrets.
 KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"

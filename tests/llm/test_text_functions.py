@@ -1,5 +1,8 @@
 """Single-text functions of the corpus operations. All texts, credentials and pages here are made up."""
 
+import random
+import string
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +46,16 @@ def test_secret_kinds_and_places():
     assert scanner.scan("internationalisation-and-localisation") == []
 
 
+def test_random_keys_of_each_alphabet_are_found():
+    scanner, made_up = secret_scan.SecretScanner(secret_scan.default_ranks()), random.Random(3)
+    lower, upper = string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits
+    for alphabet in (lower, upper, string.ascii_letters + string.digits):
+        for length in (20, 24, 32, 40):
+            keys = ["".join(made_up.choices(alphabet, k=length)) for _ in range(500)]
+            assert sum(not scanner.scan(key) for key in keys) <= 10
+    assert scanner.scan("Donaudampfschifffahrtsgesellschaft incomprehensibilities") == []
+
+
 def test_main_text_of_an_article_with_menus_around_it():
     page = (
         '<html><nav><a href="/a>b">Menu</a></nav><div class="ad">Buy now</div><article><h1>A &amp; B</h1>'
