@@ -34,7 +34,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-equal documents keep the one with the least ``doc_id``, and of repeated rows one."""
-    groups = materialize(ngram_join.shingle_groups(docs.select("doc_id", "text")), "near_copies")
+    groups = materialize(ngram_join.shingle_groups(docs.select("doc_id", "text"), length=5, percent=80), "near_copies")
     dropped = small(groups.where("doc_id <> component_id").select("doc_id").distinct())
     repeated = small(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     left = docs.join(dropped, "doc_id", "left_anti")

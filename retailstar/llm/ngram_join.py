@@ -22,7 +22,7 @@ from retailstar.llm.shingles import grams, hashed, let, lowered, small, split_wo
 from retailstar.sources.tables import materialize
 
 SEPARATOR = r"[\x20\x09-\x0D]+"
-#: Words in a shingle, and the similarity in per cent from which documents are linked.
+#: Usual words in a shingle, and the usual similarity in per cent from which documents are linked.
 WORDS, PERCENT = 4, 85
 #: One shared token is asked for in the first prefix for every so many shingles.
 SPARE = 20
@@ -30,16 +30,16 @@ SPARE = 20
 PAIRED, BLOCK = 24, 256
 
 
-def shingle_set(text: Column) -> Column:
+def shingle_set(text: Column, length: int = WORDS) -> Column:
     """Sorted hashes of a text's distinct shingles; a shorter text is one shingle, one without words has none."""
     return let(hashed(split_words(lowered(text), SEPARATOR)), lambda words: F.when(
-        F.size(words).between(1, WORDS - 1), F.array(F.xxhash64(F.lit(0), words))
-    ).otherwise(F.sort_array(F.array_distinct(grams(words, WORDS)))))
+        F.size(words).between(1, length - 1), F.array(F.xxhash64(F.lit(0), words))
+    ).otherwise(F.sort_array(F.array_distinct(grams(words, length)))))
 
 
-def _needed(size: Column) -> Column:
+def _needed(size: Column, percent: int) -> Column:
     """Fewest shingles that a partner of a set of this size shares with it."""
-    return F.ceil(size * PERCENT / 100).cast("int")
+    return F.ceil(size * percent / 100).cast("int")
 
 
 def _asked(size: Column) -> Column:
@@ -47,21 +47,22 @@ def _asked(size: Column) -> Column:
     return F.floor(size / SPARE).cast("int") + 1
 
 
-def shingle_groups(documents: DataFrame) -> DataFrame:
+def shingle_groups(documents: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document with ``doc_id`` and ``text``.
 
+    Documents are linked if their shingles of ``length`` words have a Jaccard similarity of ``percent`` or more.
     ``component_id`` is the least ``doc_id`` that links lead to, the document's own included. Null texts and texts
     without words have no shingles and no links. Repeated rows are rows of their own; a null ``doc_id`` counts as
     greater than any other.
     """
-    sets = documents.select("doc_id", shingle_set(F.col("text")).alias("tokens"))
-    prefix = F.slice("tokens", F.lit(1), F.least(F.size("tokens"), F.size("tokens") - _needed(F.size("tokens")) + _asked(F.size("tokens"))))
+    sets = documents.select("doc_id", shingle_set(F.col("text"), length).alias("tokens"))
+    prefix = F.slice("tokens", F.lit(1), F.least(F.size("tokens"), F.size("tokens") - _needed(F.size("tokens"), percent) + _asked(F.size("tokens"))))
     described = materialize(sets.select(
         "doc_id", F.size("tokens").alias("n"), F.xxhash64("tokens").alias("same"), prefix.alias("prefix"),
     ), "shingle_prefixes")
     grouped = described.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("least"))
     distinct = described.where("n > 0").select("same", "n", "prefix").dropDuplicates(["same"])
-    links = _links(distinct, sets)
+    links = _links(distinct, sets, percent)
     roots = linked_groups(links).withColumnRenamed("node", "same")
     classes = grouped.join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))
     classes = materialize(classes, "shingle_classes")
@@ -73,7 +74,7 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def _links(distinct: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that hold together all distinct sets which a chain of similar sets connects."""
     tokens = distinct.select("same", "n", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -81,7 +82,7 @@ def _links(distinct: DataFrame, sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared")
     )
     # Sets down to this size can be partners, so this many shared tokens are certain.
-    certain = F.least(_asked(_needed(F.col("n"))), F.col("length"))
+    certain = F.least(_asked(_needed(F.col("n"), percent)), F.col("length"))
     unshared = F.col("length") - F.size("shared")
     first = F.col("length") - certain + 1 - unshared
     # Mean candidates of a token in the shortest prefix; each doubling asks for one more shared token.
@@ -95,15 +96,15 @@ def _links(distinct: DataFrame, sets: DataFrame) -> DataFrame:
     few = index.where(F.col("df") <= PAIRED)
     other = few.select("token", F.col("same").alias("b"), F.col("n").alias("m"), F.col("matches").alias("also"))
     pairs = few.withColumnRenamed("same", "a").join(other, "token").where(
-        (F.col("a") < F.col("b")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
+        (F.col("a") < F.col("b")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
     ).groupBy("a", "b").agg(F.count("*").alias("found"), F.min(F.least("matches", "also")).alias("asked")).where("found >= asked").select("a", "b")
     many = index.where(F.col("df") > PAIRED)
     heads = many.groupBy("token").agg(F.min("same").alias("b"))
     families = linked_groups(pairs.unionAll(many.join(heads, "token").select(F.col("same").alias("a"), "b")))
-    return _compare(materialize(families, "shingle_families"), sets)
+    return _compare(materialize(families, "shingle_families"), sets, percent)
 
 
-def _compare(families: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the similar sets of each family, compared block by block."""
     members = sets.select(F.xxhash64("tokens").alias("node"), "tokens").join(small(families), "node").dropDuplicates(["node"])
     members = materialize(members.select("node", "root", "tokens", F.size("tokens").alias("n")), "family_members")
@@ -117,21 +118,21 @@ def _compare(families: DataFrame, sets: DataFrame) -> DataFrame:
     blocks = placed.groupBy("root", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     later = blocks.select("root", F.col("block").alias("second"), F.col("low").alias("next_low"), F.col("high").alias("next_high"))
     meetings = blocks.withColumnRenamed("block", "first").join(later, "root").where(
-        (F.col("first") <= F.col("second")) & (100 * F.col("high") >= PERCENT * F.col("next_low"))
+        (F.col("first") <= F.col("second")) & (100 * F.col("high") >= percent * F.col("next_low"))
     ).select("root", "first", "second")
     either = meetings.select("root", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
     return placed.join(either, ["root", "block"]).select("root", "first", "second", "block", "node", "tokens").groupBy(
         "root", "first", "second"
-    ).applyInArrow(_similar, "a bigint, b bigint")
+    ).applyInArrow(lambda table: _similar(table, percent), "a bigint, b bigint")
 
 
-def _similar(table: pa.Table) -> pa.Table:
+def _similar(table: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar sets among those of one or two blocks: no more links than sets."""
     nodes = table["node"].to_numpy()
     column = table["tokens"].combine_chunks()
     tokens, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
     shared = _intersections(tokens, np.repeat(np.arange(len(nodes)), sizes), len(nodes))
-    similar = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     found, reached = [], np.zeros(len(nodes), bool)
     for start in range(len(nodes)):
         if reached[start]:

@@ -26,6 +26,13 @@ def test_near_equal_documents_form_groups(spark):
     assert ngram_join.shingle_groups(table(spark, [])).count() == 0
 
 
+def test_pipeline_keeps_one_of_documents_alike_on_five_words(spark):
+    text = " ".join(WORDS[:50])
+    documents = table(spark, [(1, text), (2, text.replace("w25", "new")), (3, text.replace("w15", "new").replace("w35", "new"))])
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, documents.where("doc_id < 3"), "").collect()] == [1]
+    assert {r.component_id for r in ngram_join.shingle_groups(documents).collect()} == {1, 2, 3}
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     items = [(1, " ".join(WORDS[10:30])), (2, "two words"), (3, None), (4, "!"), (None, "w1"), (5, " ".join(WORDS[40:55]) + " end")]
     documents = table(spark, DOCUMENTS).withColumnRenamed("doc_id", "key")
