@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, decontaminate, language, line_dedup, main_text, ngram_join, secret_scan, sharding, toxicity
+from retailstar.llm import (
+    bpe, decontaminate, language, lexical_search, line_dedup, main_text, ngram_join, phrases, quality, secret_scan, sharding, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +110,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.extract_main_text(F.col("html"), weights).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long")
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language among those with 100 occurrences or more."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))
+
+
+def nearest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; every fifth fold is held out of training."""
+    documents, held_out = _table(spark, folder, "documents"), _fold(5) == 0
+    rows = quality.training_rows(documents, _table(spark, folder, "labels"), ~held_out)
+    scored = documents.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        quality.quality_score(F.col("text"), quality.train(rows)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
