@@ -87,18 +87,17 @@ def train(rows: Iterable[tuple[str | None, int]]) -> QualityModel:
     rows = list(rows)
     if not rows:
         return QualityModel()
-    text, feature, value = features([t for t, _ in rows], Words())
-    order = np.argsort(text, kind="stable")
-    feature, value = feature[order], value[order]
-    ends = np.cumsum(np.bincount(text, minlength=len(rows)))
+    words, vectors = Words(), []
+    for start in range(0, len(rows), ROWS):
+        text, feature, value = features([t for t, _ in rows[start:start + ROWS]], words)
+        vectors += [(feature[text == n].astype(np.int32), value[text == n].astype(np.float32)) for n in range(text.max() + 1)]
     labels = np.array([label for _, label in rows])
     weight = (np.array([LOW_SHARE, 1 - LOW_SHARE]) * len(rows) / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
     z, n = np.zeros(FEATURES), np.zeros(FEATURES)
     generator = np.random.default_rng(7)
     for _ in range(PASSES):
         for i in generator.permutation(len(rows)):
-            own = slice(ends[i - 1] if i else 0, ends[i])
-            f, x = feature[own], value[own]
+            f, x = vectors[i]
             w = _weights(z[f], n[f])
             slope = weight[i] * (_probability(w @ x) - labels[i]) * x
             z[f] += slope - (np.sqrt(n[f] + slope ** 2) - np.sqrt(n[f])) / ALPHA * w
