@@ -13,12 +13,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.batches import text_function
+from retailstar.llm.shingles import let
 
 #: Share of documents that a term of the lexicon has at least and at most. At least one document in 2,000 has
 #: each term, so the lexicon has at most 2,000 times as many terms as a document has on average.
@@ -83,20 +83,6 @@ def fingerprint(words: set[str], known: frozenset[str]) -> str:
     return "".join(f"{hashes[i] % 65535 + 1:04x}" if i in hashes else EMPTY for i in range(SUBSETS * len(SHARES)))
 
 
-def likeness(a: str, b: str) -> float:
-    """Share of equal subsets, 0 to 1, leaving out sizes whose subsets are too large to tell; 1 if both are empty."""
-    if a == b:
-        return 1.0
-    same = used = 0
-    for start in range(0, len(a), 4 * SUBSETS):
-        pairs = [(a[i:i + 4], b[i:i + 4]) for i in range(start, start + 4 * SUBSETS, 4)]
-        pairs = [(x, y) for x, y in pairs if x != EMPTY or y != EMPTY]
-        equal = sum(x == y for x, y in pairs)
-        if equal or len(pairs) < SUBSETS:
-            same, used = same + equal, used + len(pairs)
-    return same / used if used else 0.0
-
-
 def document_fingerprint(text: Column, known: Iterable[str]) -> Column:
     """Fingerprint of each text; equal texts have equal ones, null and empty texts that of no words."""
     known = frozenset(known)
@@ -104,9 +90,21 @@ def document_fingerprint(text: Column, known: Iterable[str]) -> Column:
 
 
 def fingerprint_likeness(a: Column, b: Column) -> Column:
-    """Likeness of two fingerprint columns, from 0 to 1."""
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) for x, y in zip(left, right)], dtype="float64")
-
-    return compare(a, b)
+    """Share of equal subsets in two fingerprints, from 0 to 1; 1 if they are equal.
+
+    Subsets that both documents leave empty don't count, nor do sizes of which all subsets are filled and none is equal:
+    those are too large to tell.
+    """
+
+    def compared(size: int) -> Column:
+        pairs = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.struct(
+            *(F.substring(c, 4 * (i + size * SUBSETS) + 1, F.lit(4)).alias(n) for c, n in ((a, "x"), (b, "y")))
+        ))
+        used = F.filter(pairs, lambda p: (p["x"] != EMPTY) | (p["y"] != EMPTY))
+        return let(used, lambda u: F.struct(F.size(F.filter(u, lambda p: p["x"] == p["y"])).alias("same"), F.size(u).alias("used")))
+
+    telling = F.filter(F.array(*map(compared, range(len(SHARES)))), lambda c: (c["same"] > 0) | (c["used"] < SUBSETS))
+    total = F.aggregate(telling, F.struct(F.lit(0).alias("same"), F.lit(0).alias("used")), lambda t, c: F.struct(
+        (t["same"] + c["same"]).alias("same"), (t["used"] + c["used"]).alias("used")
+    ))
+    return F.when(a == b, 1.0).otherwise(let(total, lambda t: F.coalesce(F.try_divide(t["same"], t["used"]), F.lit(0.0))))

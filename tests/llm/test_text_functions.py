@@ -6,6 +6,7 @@ import string
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailstar.llm import bpe, fingerprint, language, main_text, secret_scan, sharding, toxicity
@@ -87,6 +88,13 @@ def test_language_of_words_in_mixed_text():
     assert language.Labeller(language.train([])).label(["the"])[0][0] == "und"
 
 
+def test_language_of_long_runs_of_letters():
+    draw = random.Random(4)
+    one, other = ("".join(draw.choices(letters, k=900)) for letters in ("\u65e5\u6708\u706b\u6c34", "\u6728\u91d1\u571f\u661f"))
+    labeller = language.Labeller(language.train([(one[i:i + 90], "a") for i in range(0, 900, 90)] + [(other[i:i + 90], "b") for i in range(0, 900, 90)]))
+    assert [f[0] for f in labeller.label([one, other, one[:50] + other, other[:50] + one])] == ["a", "b", "b", "a"]
+
+
 def test_toxicity_separates_held_out_texts():
     plain = [f"the river runs past house number {n} and the old mill" for n in range(60)]
     rude = [f"{t} you grumblefink and snortwaddle" for t in plain]
@@ -96,10 +104,12 @@ def test_toxicity_separates_held_out_texts():
     assert toxicity.Scorer(toxicity.train([])).score("x") <= 0.5
 
 
-def test_fingerprints_of_edited_texts_stay_near():
+def test_fingerprints_of_edited_texts_stay_near(spark):
     words = [f"word{n}" for n in range(200)]
     one, edited, other = (fingerprint.fingerprint(set(w), frozenset()) for w in (words, words[20:] + ["new"], [w + "x" for w in words]))
-    assert fingerprint.likeness(one, one) == 1 > fingerprint.likeness(one, edited) > fingerprint.likeness(one, other)
+    pairs = spark.createDataFrame([(one, one), (one, edited), (one, other), (fingerprint.EMPTY * 80, other)], "a string, b string")
+    same, near, far, none = (r[0] for r in pairs.select(fingerprint.fingerprint_likeness(F.col("a"), F.col("b"))).collect())
+    assert same == 1 > near > far >= 0 == none
     assert fingerprint.fingerprint(set(), frozenset()) == fingerprint.EMPTY * 80
 
 
