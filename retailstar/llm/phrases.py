@@ -30,6 +30,8 @@ LONGEST = 5
 SPACING, CHUNK = 32, 512
 #: Bits of the table of frequent phrases.
 MARKS = 1 << 26
+#: Parts of a language that are ranked on their own before their best phrases are ranked together.
+PARTS = 256
 UNKNOWN = "und"
 
 #: Stands for the end of a piece of text. No UTF-8 text has this byte.
@@ -183,8 +185,11 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000) -> Dat
     ratio = F.call_function("div", F.lit(1000) * wide["a"] * wide["total"], wide["l"] * wide["r"])
     scored = cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(totals, "lang").withColumn("score", ratio)
     least_cut = scored.groupBy("lang", "phrase", "a", "total").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = (F.desc("score"), F.desc("a"), F.asc("phrase"))
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
     ranked = least_cut.select("lang", "phrase", "a", "best.l", "best.r", F.col("total").alias("n"), "best.score")
-    return ranked.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
+    best = ranked.withColumn("place", F.row_number().over(part)).where(F.col("place") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return best.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )
