@@ -18,12 +18,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = regex.compile(r"\p{L}+")
+#: Words; longer runs of letters, as in scripts without spaces, are cut into several.
+WORDS = regex.compile(r"\p{L}{1,32}")
 #: Hashed feature space; words of a chain; documents and words that a model learns from at most.
 FEATURES, CHAIN = 1 << 15, 96
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = 2000, 120_000
 #: Words whose evidence one task keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 UNDETERMINED = "und"
 LANGUAGE = "struct<language:string,score:double,runs:array<struct<language:string,words:int>>>"
 
@@ -39,7 +40,7 @@ class LanguageModel:
 
 def word_features(word: str) -> list[int]:
     """Hashed features of the UTF-8 form: the whole word, beginnings, endings and runs of three bytes."""
-    marked, code = b"^" + word.encode("utf-8", "replace")[:96] + b"$", zlib.crc32
+    marked, code = b"^" + word.encode("utf-8", "replace") + b"$", zlib.crc32
     found = [code(marked, 1), code(marked[:3], 2), code(marked[:5], 2), code(marked[-3:], 3), code(marked[-5:], 3)]
     found += [code(marked[i:i + 3]) for i in range(len(marked) - 2)]
     return [f % FEATURES for f in found]
@@ -79,7 +80,7 @@ def train(rows: Iterable[tuple[str, str]], steps: int = 60) -> LanguageModel:
     stretches = [
         (words[i:i + 24], language)
         for text, language in rows if text and language
-        for words in [WORDS.findall(text.lower())[:240]]
+        for words in [WORDS.findall(text.lower())]
         for i in range(0, len(words), 24)
     ]
     languages = tuple(sorted({language for _, language in stretches}))
@@ -183,7 +184,6 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     A text that is null or has no letter is ``und`` with score 0 and no runs.
     """
 
-    @F.pandas_udf(LANGUAGE)
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(model)
         for texts in batches:
@@ -193,4 +193,5 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
                     [(a, b, [{"language": x, "words": n} for x, n in c]) for a, b, c in rows], columns=["language", "score", "runs"]
                 )
 
-    return identify(text)
+    # So marked, it runs once per row, also where rows are selected by its result.
+    return F.pandas_udf(identify, LANGUAGE).asNondeterministic()(text)
