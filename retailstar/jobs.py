@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import model
-from retailstar.plans import analytics, build, checks, history, models, reports, suite, traffic
+from retailstar.plans import analytics, build, checks, history, models, reports, suite, traffic, warehouse
 from retailstar.plans.star import Star, sales_enriched as _sales_enriched, traffic_enriched as _traffic_enriched
 from retailstar.session import run_dir
 from retailstar.sources.raw import RawTables
 from retailstar.sources.tables import TableStore
 
+#: Catalog database of the built star.
+WAREHOUSE = "retail_star"
 AS_OF_PROMOTIONS = "2025-06-15"
 AS_OF_END = "2025-12-31"
 REGIONS = ("Lakeland", "Eastbay")
@@ -300,7 +302,14 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_star(spark: SparkSession, root: str) -> DataFrame:
-    return build.rebuild_star(spark, RawTables(spark, root), _store(spark, "rebuild_star"))
+    return build.rebuild_star(spark, RawTables(spark, root), _store(spark, "rebuild_star"), WAREHOUSE)
+
+
+def warehouse_performance_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the star with its views, then derive daily sales and web figures from it alone."""
+    store = _store(spark, "warehouse_performance_mart")
+    build.rebuild_star(spark, RawTables(spark, root), store, WAREHOUSE)
+    return warehouse.warehouse_performance_mart(spark, store, WAREHOUSE)
 
 
 def incremental_sales_load(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
@@ -367,6 +376,16 @@ def sale_price_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
     return history.sale_price_vs_list_price(_star(spark, root), hist)
 
 
+def version_keyed_star(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.version_keyed_star(spark, RawTables(spark, root), _store(spark, "version_keyed_star"))
+
+
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return warehouse.erase_deleted_customers(raw.dim_customer, raw.customer_changes, raw.fact_sales,
+                                             _store(spark, "erase_deleted_customers"))
+
+
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_identity_resolution(RawTables(spark, root).dim_customer)
 
@@ -381,6 +400,10 @@ def rfm_customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.rfm_customer_clusters(_star(spark, root), as_of=AS_OF_END)
 
 
+def repurchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return models.repurchase_propensity(_star(spark, root))
+
+
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite.run_report_suite(spark, _star(spark, root), run_dir(spark, "report_suite"))
 

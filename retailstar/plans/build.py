@@ -18,7 +18,7 @@ from retailstar.operators.dedupe import first_delivery
 from retailstar.operators.ordering import global_running
 from retailstar.operators.sizing import broadcast_if_small
 from retailstar.plans.checks import table_row_counts
-from retailstar.plans.star import Star, sales_enriched, traffic_enriched
+from retailstar.plans.star import Star
 from retailstar.sources.raw import RawTables
 from retailstar.sources.tables import TableStore
 
@@ -291,8 +291,8 @@ def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore,
     committing a new version (facts first); the calendar is generated; sales
     keep one row per sales_id. When ``database`` is given it is created if
     missing and each table is (re)registered in it as an external table over
-    its new version, facts dropped first. The enriched views are then
-    published over the new tables and the row-count check runs. Rerunning
+    its new version, facts dropped first, and both enriched views are created
+    in it for later sessions. Then the row-count check runs. Rerunning
     over the same input commits identical versions and reports the same counts.
     """
     sources = {
@@ -317,32 +317,52 @@ def rebuild_star(spark: SparkSession, raw: RawTables, store: TableStore,
         store.commit(name, targets[name])
     if database:
         register_tables(spark, store, database)
-    tables = {name: store.read_latest(name, model.STAR_SCHEMAS[name]) for name in STAR_TABLE_ORDER}
-    publish_views(spark, tables)
-    counts = {r["tbl"]: r["cnt"] for r in table_row_counts(Star.from_tables(spark, tables)).collect()}
+        publish_views(spark, database)
+    counts = {r["tbl"]: r["cnt"] for r in table_row_counts(read_star(spark, store)).collect()}
     rows = [(name.upper(), reads[name], counts[name.upper()]) for name in STAR_TABLE_ORDER]
     return spark.createDataFrame(rows, "tbl string, rows_read bigint, rows_written bigint")
 
 
-def register_tables(spark: SparkSession, store: TableStore, database: str) -> None:
-    """Create ``database`` if missing and point its star tables at the latest versions.
+def register_table(spark: SparkSession, store: TableStore, database: str, name: str, schema: T.StructType) -> None:
+    """Point a table of ``database`` at the latest version of the stored table ``name``.
 
-    Tables are external: dropping an entry removes only catalog metadata, never
-    the committed files. Facts are dropped before dimensions.
+    The table is external: replacing it removes only catalog metadata, never
+    committed files.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.root}/_catalog'")
-    for name in STAR_TABLE_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    for name in STAR_TABLE_ORDER:
-        spark.catalog.createTable(f"{database}.{name}", path=store.latest(name)["folder"], source="parquet",
-                                  schema=model.STAR_SCHEMAS[name])
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.catalog.createTable(f"{database}.{name}", path=store.latest(name)["folder"], source="parquet", schema=schema)
 
 
-def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Publish the two enriched views over the given star tables for SQL users."""
-    star = Star.from_tables(spark, tables)
-    sales_enriched(star).createOrReplaceTempView("v_sales_enriched")
-    traffic_enriched(star).createOrReplaceTempView("v_traffic_enriched")
+def register_tables(spark: SparkSession, store: TableStore, database: str) -> None:
+    """Create ``database`` if missing and point its star tables at the latest versions, facts first."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.root}/_catalog'")
+    for name in STAR_TABLE_ORDER:
+        register_table(spark, store, database, name, model.STAR_SCHEMAS[name])
+
+
+SALES_VIEW, TRAFFIC_VIEW = "v_sales_enriched", "v_traffic_enriched"
+
+# The enriched views over the tables of a database, for every session that can read it.
+STORED_VIEWS = {
+    SALES_VIEW: """
+SELECT s.sales_id, d.full_date, st.store_name, st.channel, p.product_name, p.category, s.qty, s.unit_price,
+       s.discount_pct, round(s.qty * s.unit_price * (1 - s.discount_pct), 2) AS revenue
+FROM {db}.fact_sales s JOIN {db}.dim_date d ON s.date_key = d.date_key
+JOIN {db}.dim_store st ON s.store_key = st.store_key JOIN {db}.dim_product p ON s.product_key = p.product_key
+""",
+    TRAFFIC_VIEW: """
+SELECT t.traffic_id, d.full_date, st.store_name, p.product_name,
+       t.sessions, t.page_views, t.add_to_carts, t.checkouts, t.orders
+FROM {db}.fact_web_traffic t JOIN {db}.dim_date d ON t.date_key = d.date_key
+JOIN {db}.dim_store st ON t.store_key = st.store_key LEFT JOIN {db}.dim_product p ON t.product_key = p.product_key
+""",
+}
+
+
+def publish_views(spark: SparkSession, database: str) -> None:
+    """Create or replace both enriched views in ``database``, where later sessions find them."""
+    for name, query in STORED_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query.format(db=f'`{database}`')}")
 
 
 def read_star(spark: SparkSession, store: TableStore) -> Star:

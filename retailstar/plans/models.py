@@ -1,10 +1,14 @@
-"""Models over the star: a daily revenue forecast and customer behaviour clusters."""
+"""Models over the star: a daily revenue forecast, customer behaviour clusters and repurchase scores."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from retailstar.functions.measures import ratio
 from retailstar.functions import calendar
 from retailstar.plans.analytics import customer_rfm
 from retailstar.plans.star import Star, enriched_lines
+from retailstar.sources.tables import materialize
 
 
 def daily_actuals(star: Star) -> DataFrame:
@@ -81,3 +86,57 @@ def rfm_customer_clusters(star: Star, k: int = 4, as_of: str = "2025-12-31", see
     return model.transform(feats).select(
         "customer_key", F.col("cluster").cast("int"), "recency_days", "frequency", "monetary",
         "r_score", "f_score", "m_score")
+
+
+#: Customers that the repurchase model learns from at most, chosen by a hash of their key.
+PROPENSITY_SAMPLE = 200_000
+
+
+def buying_behaviour(purchases: DataFrame, as_of: str) -> DataFrame:
+    """What is known of each buyer at the end of the day ``as_of``, one row per customer.
+
+    ``purchases`` has ``customer_key``, ``order_id`` and ``full_date``. Counts
+    are on a log scale; later purchases are not read.
+    """
+    end = F.lit(as_of).cast("date")
+    since = F.date_diff(end, F.col("full_date"))
+    orders = purchases.where(F.col("full_date") <= end).groupBy("customer_key", "order_id").agg(
+        F.count("*").alias("lines"), F.min(since).alias("age"), F.max(since).alias("first_age"))
+    return orders.groupBy("customer_key").agg(
+        F.log1p(F.count("order_id")).alias("orders"),
+        F.log1p(F.sum("lines")).alias("lines"),
+        F.log1p(F.min("age")).alias("recency"),
+        F.log1p(F.max("first_age")).alias("tenure"),
+        F.log1p(F.count_if(F.col("age") < 90)).alias("recent_orders"),
+        F.log1p(F.count_if(F.col("age") < 365)).alias("year_orders"),
+    )
+
+
+def repurchase_propensity(star: Star, as_of: str = "2025-09-30", horizon: int = 92) -> DataFrame:
+    """Probability that each known buyer buys again within ``horizon`` days after ``as_of``.
+
+    The same behaviour is measured twice: ``horizon`` days before ``as_of``,
+    where what followed is known and a logistic regression learns from it, and
+    at ``as_of``, where the model scores every buyer. No line after ``as_of``
+    is used. Where all or none of the earlier buyers returned, or there were
+    none, everyone gets that share, or one half.
+    """
+    end = F.lit(as_of).cast("date")
+    known = star.dim_customer.select("customer_key").where("customer_key is not null").distinct()
+    purchases = star.with_day(star.sales).where((F.col("full_date") <= end) & F.col("customer_key").isNotNull())
+    purchases = materialize(purchases.select("customer_key", "order_id", "full_date").join(known, "customer_key", "left_semi"),
+                            "known_purchases")
+    earlier = (dt.date.fromisoformat(as_of) - dt.timedelta(days=horizon)).isoformat()
+    returned = purchases.where(F.col("full_date") > F.lit(earlier).cast("date")).select("customer_key").distinct()
+    sample = buying_behaviour(purchases, earlier).orderBy(F.xxhash64("customer_key"), "customer_key").limit(PROPENSITY_SAMPLE)
+    sample = materialize(sample.join(returned.withColumn("label", F.lit(1.0)), "customer_key", "left").fillna(0.0, ["label"]),
+                         "labelled_buyers")
+    now = buying_behaviour(purchases, as_of)
+    share = sample.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return now.select("customer_key", F.lit(0.5 if share is None else share).alias("score"))
+    features = [c for c in sample.columns if c not in ("customer_key", "label")]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=1e-4, maxIter=50),
+    ]).fit(sample)
+    return model.transform(now).select("customer_key", vector_to_array("probability")[1].alias("score"))

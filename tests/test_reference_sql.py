@@ -4,7 +4,7 @@ import pytest
 from support import assert_same_rows, data_dir, duckdb_rows
 
 from retailstar import jobs
-from retailstar.plans import analytics, build, checks, history, reports, star, traffic
+from retailstar.plans import analytics, build, checks, history, reports, star, traffic, warehouse
 
 CASES = {
     "sales_enriched": star.SALES_ENRICHED_SQL,
@@ -80,6 +80,9 @@ CASES = {
     "product_price_history": history.PRODUCT_PRICE_HISTORY_SQL,
     "revenue_by_segment_as_of_sale": history.REVENUE_BY_SEGMENT_AS_OF_SALE_SQL,
     "sale_price_vs_list_price": history.SALE_PRICE_VS_LIST_PRICE_SQL,
+    "warehouse_performance_mart": warehouse.WAREHOUSE_PERFORMANCE_MART_SQL,
+    "version_keyed_star": warehouse.VERSION_KEYED_STAR_SQL,
+    "erase_deleted_customers": warehouse.ERASE_DELETED_CUSTOMERS_SQL,
 }
 
 
