@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import model
-from retailstar.plans import analytics, build, checks, history, models, reports, suite, traffic, warehouse
+from retailstar.plans import analytics, build, checks, history, models, recommend, reports, suite, traffic, warehouse
 from retailstar.plans.star import Star, sales_enriched as _sales_enriched, traffic_enriched as _traffic_enriched
 from retailstar.session import run_dir
 from retailstar.sources.raw import RawTables
@@ -404,6 +404,10 @@ def repurchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     return models.repurchase_propensity(_star(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_products(_star(spark, root))
+
+
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite.run_report_suite(spark, _star(spark, root), run_dir(spark, "report_suite"))
 

@@ -6,7 +6,7 @@ import uuid
 from builders import T0, customer, frame, make_star, product, sale, store, traffic
 
 from retailstar import model
-from retailstar.plans import build, models, warehouse
+from retailstar.plans import build, models, recommend, warehouse
 from retailstar.sources.tables import TableStore
 
 
@@ -91,3 +91,26 @@ def test_repurchase_scores_rank_regular_buyers_first_and_ignore_later_sales(spar
     assert found[0] == found[1] and len(found[0]) == 40 and all(0 <= s <= 1 for s in found[0].values())
     assert min(s for k, s in found[0].items() if k % 2) > max(s for k, s in found[0].items() if not k % 2)
     assert models.repurchase_propensity(make_star(spark, customers=people)).count() == 0
+
+
+def test_recommendations_are_new_to_the_buyer_and_follow_similar_buyers(spark):
+    goods = [product(key, category="Bath" if key % 2 else "Outdoor") for key in range(1, 31)]
+    rows, sid = [], 0
+    for key in range(1, 61):
+        # Odd customers buy odd products, even ones even products; number 60 has bought all but three.
+        for item in (range(1, 28) if key == 60 else range(key % 2 or 2, 25, 2)):
+            sid += (key + item) % 3 > 0 or key == 60
+            if (key + item) % 3 or key == 60:
+                rows.append(sale(sid, customer_key=key, product_key=item))
+    rows += [sale(9000 + item, customer_key=61, product_key=item) for item in (28, 29, 30)]
+    later = [sale(9100, date_key=20251101, customer_key=1, product_key=2), sale(9101, customer_key=None), sale(9102, customer_key=99)]
+    people = [customer(key) for key in range(1, 70)]
+    found = [{(r.customer_key, r.position): r.product_key for r in recommend.recommend_products(
+        make_star(spark, customers=people, products=goods, sales=s), shrinkage=5).collect()} for s in (rows, rows + later)]
+    owned = {(r[2], r[3]) for r in rows}
+    assert found[0] == found[1] and not {(c, p) for (c, _), p in found[0].items()} & owned
+    assert {c: sum(k[0] == c for k in found[0]) for c in (1, 60, 61)} == {1: 10, 60: 3, 61: 10}
+    assert sorted(p for (c, _), p in found[0].items() if c == 60) == [28, 29, 30]
+    # The first product for each comes from what similar customers buy.
+    assert all(found[0][c, 1] % 2 == c % 2 for c in range(1, 60))
+    assert recommend.recommend_products(make_star(spark, customers=people, products=goods)).count() == 0
