@@ -2,20 +2,23 @@
 
 These are the entry points a scheduler calls (``python -m retailstar JOB
 FOLDER`` runs one from the command line). Jobs that write tables write them below the
-cluster's shared folder (``spark.checkpoint.dir``), in a fresh folder per run.
+cluster's shared folder (``spark.checkpoint.dir``): loads, merges, histories and
+alerts in a lasting one that the next run continues from, others in a fresh one.
 Parameters of the reports are set to values that exercise them on the raw
 tables; the report functions themselves keep their original defaults.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import model
 from retailstar.plans import analytics, build, checks, history, models, recommend, reports, suite, traffic, warehouse
 from retailstar.plans.star import Star, sales_enriched as _sales_enriched, traffic_enriched as _traffic_enriched
-from retailstar.session import run_dir
+from retailstar.session import run_dir, shared_dir
 from retailstar.sources.raw import RawTables
 from retailstar.sources.tables import TableStore
 
@@ -35,6 +38,12 @@ def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, run_dir(spark, name))
 
 
+def _lasting_store(spark: SparkSession, name: str, root: str) -> TableStore:
+    """Tables that a job keeps from run to run: one folder for each folder of raw tables."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{shared_dir(spark)}/{name}/{source}")
+
+
 # Views and checks ---------------------------------------------------------
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +260,7 @@ def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_drop_alerts_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled alerting, run once per day with sales over the whole calendar."""
-    return history.run_daily_alerts(spark, _star(spark, root), _store(spark, "revenue_drop_alerts"))
+    return history.run_daily_alerts(spark, _star(spark, root), _lasting_store(spark, "revenue_drop_alerts", root))
 
 
 # Traffic -------------------------------------------------------------------
@@ -321,27 +330,27 @@ def incremental_sales_load(spark: SparkSession, root: str, runs: int = 4) -> Dat
     else:
         step = (bounds["hi"] - bounds["lo"]) / runs
         cutoffs = [str(bounds["lo"] + step * i) for i in range(1, runs)] + [str(bounds["hi"])]
-    return build.incremental_load_until_done(delivered, _store(spark, "incremental_sales_load"), cutoffs)
+    return build.incremental_load_until_done(delivered, _lasting_store(spark, "incremental_sales_load", root), cutoffs)
 
 
 # Dimension changes and history ---------------------------------------------
 
 def merge_customer_changes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return history.merge_into_table(_store(spark, "merge_customer_changes"), "dim_customer", raw.dim_customer,
+    return history.merge_into_table(_lasting_store(spark, "merge_customer_changes", root), "dim_customer", raw.dim_customer,
                                     raw.customer_changes, history.merge_customer_changes, model.DIM_CUSTOMER)
 
 
 def merge_product_changes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return history.merge_into_table(_store(spark, "merge_product_changes"), "dim_product", raw.dim_product,
+    return history.merge_into_table(_lasting_store(spark, "merge_product_changes", root), "dim_product", raw.dim_product,
                                     raw.product_changes, history.merge_product_changes, model.DIM_PRODUCT)
 
 
-def _history_in_two_runs(spark: SparkSession, name: str, dim: DataFrame, changes: DataFrame, id_col: str,
+def _history_in_two_runs(spark: SparkSession, root: str, name: str, dim: DataFrame, changes: DataFrame, id_col: str,
                          key_col: str, attrs: list[str], columns: list[str]) -> DataFrame:
     """Build the history from the older half of the feed, then extend it with the newer half."""
-    store = _store(spark, name)
+    store = _lasting_store(spark, name, root)
     split = changes.select(F.percentile_approx(F.unix_micros(F.col("changed_at").cast("timestamp")), 0.5)).first()[0]
     if split is None:
         return history.history_table(store, name, dim, changes, id_col, key_col, attrs, columns)
@@ -353,14 +362,14 @@ def _history_in_two_runs(spark: SparkSession, name: str, dim: DataFrame, changes
 
 def customer_segment_history(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return _history_in_two_runs(spark, "customer_segment_history", raw.dim_customer, raw.customer_changes,
+    return _history_in_two_runs(spark, root, "customer_segment_history", raw.dim_customer, raw.customer_changes,
                                 "customer_id", "customer_key", history.CUSTOMER_ATTRS,
                                 history.CUSTOMER_HISTORY_COLUMNS)
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return _history_in_two_runs(spark, "product_price_history", raw.dim_product, raw.product_changes,
+    return _history_in_two_runs(spark, root, "product_price_history", raw.dim_product, raw.product_changes,
                                 "product_id", "product_key", history.PRICE_ATTRS, history.PRICE_HISTORY_COLUMNS)
 
 

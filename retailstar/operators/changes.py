@@ -123,30 +123,16 @@ def build_history(dim: DataFrame, changes: DataFrame, id_col: str, key_col: str,
     return replay_history(initial, clean_feed(changes, id_col), id_col, attrs)
 
 
-def extend_history(history: DataFrame, changes: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
-    """Apply changes newer than ``history`` to it: close open versions and append new ones.
+def extend_history(history: DataFrame, applied: DataFrame, new: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
+    """``history`` of the changes ``applied`` so far, brought up to date with ``new`` changes.
 
-    Versions of ids without new changes are kept as they are. For an id with
-    changes, its last version (when still open) is replayed together with the
-    changes; closed versions stay untouched and new ones continue the
-    numbering.
+    Only ids with new changes are replayed, from their first state and with
+    all their changes, so a change that arrives late takes its place in time.
+    The versions of all other ids are kept as they are.
     """
-    feed = clean_feed(changes, id_col)
-    touched = feed.select(id_col).distinct()
-    hist_t = history.join(touched, id_col, "left_semi")
-    untouched = history.join(touched, id_col, "left_anti")
-    last = hist_t.groupBy(id_col).agg(F.max("version").alias("_last"))
-    hist_t = hist_t.join(last, id_col)
-    settled = hist_t.where(~(F.col("is_current") & (F.col("version") == F.col("_last")))).drop("_last")
-    open_rows = hist_t.where(F.col("is_current") & (F.col("version") == F.col("_last")))
-    initial = open_rows.select(id_col, *attrs, "valid_from")
-    replayed = replay_history(initial, feed, id_col, attrs)
-    base = touched.join(last, id_col, "left").join(
-        open_rows.select(id_col, F.lit(1).alias("_had_open")), id_col, "left")
-    renumbered = replayed.join(base, id_col).withColumn(
-        "version",
-        (F.coalesce(F.col("_last"), F.lit(0)) + F.col("version")
-         - F.when(F.col("_had_open").isNotNull(), 1).otherwise(0)).cast("int"),
-    ).drop("_last", "_had_open")
-    cols = history.columns
-    return untouched.select(*cols).unionByName(settled.select(*cols)).unionByName(renumbered.select(*cols))
+    touched = new.select(id_col).distinct()
+    replayed = history.join(touched, id_col, "left_semi")
+    initial = replayed.where("version = 1 and valid_from is null").select(id_col, *attrs, "valid_from")
+    feed = applied.join(touched, id_col, "left_semi").unionByName(new)
+    versions = replay_history(initial, clean_feed(feed, id_col), id_col, attrs)
+    return history.join(touched, id_col, "left_anti").select(*history.columns).unionByName(versions.select(*history.columns))

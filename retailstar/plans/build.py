@@ -410,9 +410,11 @@ def incremental_sales_load(delivered: DataFrame, store: TableStore, cutoff: str,
 
 def incremental_load_until_done(delivered: DataFrame, store: TableStore, cutoffs: list[str],
                                 table: str = "fact_sales_incremental") -> DataFrame:
-    """Run the incremental load once per cut-off, in order; return the loaded table."""
+    """Run the incremental load once per cut-off after the last mark, in order; return the loaded table."""
+    last = store.latest(table)
     for c in cutoffs:
-        incremental_sales_load(delivered, store, c, table)
+        if last is None or c > last["mark"]:
+            incremental_sales_load(delivered, store, c, table)
     return store.read_all(table, model.RAW_SALES)
 
 

@@ -9,6 +9,7 @@ per run behind a high-water mark.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +105,24 @@ def history_table(store: TableStore, table: str, dim: DataFrame, changes: DataFr
                   key_col: str, attrs: list[str], columns: list[str]) -> DataFrame:
     """Keep a committed history table: built on the first run, extended afterwards.
 
-    A later run with new changes only closes open versions and appends new
-    ones; versions of ids without changes are carried over unchanged.
+    Changes are told by their ``change_id``: those that an earlier run applied
+    are passed over, so feeds may overlap or come twice. They are stored beside
+    the history, whose commit names the stored changes that it holds; what a
+    stopped run stored without a history is read again from the feed.
     """
-    if store.exists(table):
-        hist = ch.extend_history(store.read_latest(table), changes, id_col, attrs)
+    feed, last = f"{table}_changes", store.latest(table)
+    held = json.loads(last["mark"]) if last else []
+    applied = store.read_versions(feed, held, changes.schema)
+    fresh = changes.where(F.col("op").isin("U", "D")).join(applied.select("change_id"), "change_id", "left_anti")
+    stored = store.commit(feed, fresh.select(*changes.columns))["version"]
+    new = store.read_versions(feed, [stored], changes.schema)
+    if last is None:
+        hist = ch.build_history(dim, new, id_col, key_col, attrs)
+    elif new.isEmpty():
+        return store.read_latest(table)
     else:
-        hist = ch.build_history(dim, changes, id_col, key_col, attrs)
-    store.commit(table, hist.select(*columns))
+        hist = ch.extend_history(store.read_latest(table), applied, new, id_col, attrs)
+    store.commit(table, hist.select(*columns), mark=json.dumps([*held, stored]))
     return store.read_latest(table)
 
 
@@ -221,26 +232,28 @@ WHERE h.unit_price IS NOT NULL AND s.unit_price <> h.unit_price
 ALERTS_SCHEMA = "store_key bigint, full_date date, daily_revenue decimal(35,2), prev_day_revenue decimal(35,2)"
 
 
-def alert_run(star: Star, store: TableStore, day: str, table: str = "revenue_drop_alerts") -> dict | None:
-    """One scheduled run: append the alerts of every day after the last mark up to ``day``.
+def alert_run(star: Star, store: TableStore, day: str, since: str | None = None,
+              table: str = "revenue_drop_alerts") -> dict | None:
+    """One scheduled run: append the alerts of ``day``, or of all days from ``since`` to ``day`` to catch up.
 
-    The mark (the last day covered) is committed with the alerts, so running
-    the same day again finds nothing new to add and commits nothing.
+    Each commit records its days. Days that an earlier run has done are left
+    out, in whatever order the runs come, so no alert is written twice.
     """
-    last = store.latest(table)
-    if last is not None and last["mark"] >= day:
-        return None
-    alerts = revenue_drop_alerts(star).where(F.col("full_date") <= F.lit(day).cast("date"))
-    if last is not None:
-        alerts = alerts.where(F.col("full_date") > F.lit(last["mark"]).cast("date"))
+    since = since or day
+    wanted = F.col("full_date").between(F.lit(since).cast("date"), F.lit(day).cast("date"))
+    for first, last in (c["mark"].split("/") for c in store.commits(table)):
+        if first <= since and day <= last:
+            return None
+        wanted &= ~F.col("full_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    alerts = revenue_drop_alerts(star).where(wanted)
     return store.commit(table, alerts.select("store_key", "full_date", "daily_revenue", "prev_day_revenue"),
-                        mark=day)
+                        mark=f"{since}/{day}")
 
 
 def run_daily_alerts(spark: SparkSession, star: Star, store: TableStore, table: str = "revenue_drop_alerts") -> DataFrame:
-    """Catch up the alert table to the last sale day, rerun that day, and return the table."""
-    last_day = star.with_day(star.sales.select("date_key")).agg(F.max("full_date")).first()[0]
-    if last_day is not None:
-        for day in (last_day - dt.timedelta(days=30), last_day, last_day):
-            alert_run(star, store, day.isoformat(), table)
+    """Catch up the alert table to the day before the last sale day, run that day, and return the table."""
+    days = star.with_day(star.sales.select("date_key")).agg(F.min("full_date"), F.max("full_date")).first()
+    if days[0] is not None:
+        alert_run(star, store, (days[1] - dt.timedelta(days=1)).isoformat(), days[0].isoformat(), table)
+        alert_run(star, store, days[1].isoformat(), table=table)
     return store.read_all(table, spark.createDataFrame([], ALERTS_SCHEMA).schema)

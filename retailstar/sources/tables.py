@@ -65,7 +65,11 @@ class TableStore:
         return reader.parquet(last["folder"])
 
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        folders = [c["folder"] for c in self.commits(name)]
+        return self.read_versions(name, [c["version"] for c in self.commits(name)], schema)
+
+    def read_versions(self, name: str, versions: list[int], schema: T.StructType) -> DataFrame:
+        """The union of some commits of a table."""
+        folders = [c["folder"] for c in self.commits(name) if c["version"] in versions]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

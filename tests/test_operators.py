@@ -155,7 +155,7 @@ def test_history_extended_in_two_runs_equals_one_build(spark):
     ]
     full = ch.build_history(dim, _changes(spark, rows), "customer_id", "customer_key", attrs)
     first = ch.build_history(dim, _changes(spark, rows[:3]), "customer_id", "customer_key", attrs)
-    extended = ch.extend_history(first, _changes(spark, rows[3:]), "customer_id", attrs)
+    extended = ch.extend_history(first, _changes(spark, rows[:3]), _changes(spark, rows[3:]), "customer_id", attrs)
     cols = ["customer_id", "version", *attrs, "valid_from", "valid_to", "is_current"]
     a = sorted(tuple(r) for r in full.select(*cols).collect())
     b = sorted(tuple(r) for r in extended.select(*cols).collect())

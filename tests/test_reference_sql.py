@@ -101,3 +101,11 @@ def test_ordered_reports_come_in_order(spark):
         assert keys == sorted(keys)
     totals = [r[1] for r in jobs.store_sales_summary(spark, root).collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+@pytest.mark.parametrize("name", ["customer_segment_history", "incremental_sales_load", "merge_customer_changes", "revenue_drop_alerts_by_store"])
+def test_a_second_run_leaves_the_same_table(spark, name):
+    root = data_dir("odd")
+    for _ in range(2):
+        got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
+    assert_same_rows(got, duckdb_rows(CASES[name], root))
