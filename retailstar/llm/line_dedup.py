@@ -1,13 +1,15 @@
 """Remove repeated lines from a corpus, also if they differ a little.
 
 Equal lines are grouped by a hash. Of every distinct line a MinHash signature is made from its runs of five
-characters: their hashes are dealt to bins, the least of each bin is kept, and bins are joined to bands. Lines that
-agree in a band are candidates; the exact Jaccard similarity of all their shingles decides. Linked lines form groups,
-and each group keeps its first line by ``doc_id`` and position.
+characters: their hashes are sorted, and from each of eight fixed bounds on, the next four hashes make a band. Lines
+that agree in a band are candidates; the exact Jaccard similarity of all their shingles decides. Linked lines form
+groups, and each group keeps its first line by ``doc_id`` and position.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from retailstar.sources.tables import materialize
 
 #: Jaccard similarity from which lines count as repeated, and characters in the shingles that it is taken from.
 SIMILAR, SHINGLE = 0.8, 5
-#: Shingles are dealt to 32 bins by their first bits, four bins to a band; a band is told by its first three minima.
-#: Lines of similarity 0.8 agree in a band, and in enough bins to be compared, with a probability of 99 %.
-BIN_BITS, BAND_BITS, LEAST = 5, 3, 3
-#: Every second bin leaves four bits in a line's sketch; candidates differ in at most so many of the 16.
-SKETCHED = 8
+#: Bands of a signature and hashes in a band. Lines of similarity 0.8 share a band with a probability of 98.5 %, of 0.85 with 99.8 %.
+BANDS, RUN = 8, 4
+#: A line's sketch has eight bits of the first hash of each band; candidates differ in at most so many of the eight.
+SKETCHED = 4
+#: From so many characters on, a signature takes only shingles that do not start with a space or one of the most frequent letters.
+LONG, RARE_START = 100, r"(?s)(?=([^ etaoinsrhl].{4}))"
 #: Lines of a band that are all compared at once; lines in a block of a larger band.
 PAIRED, BLOCK = 24, 4096
 
@@ -29,58 +32,46 @@ PAIRED, BLOCK = 24, 4096
 def shingles(line: Column) -> Column:
     """Hashes of all runs of five characters; of the whole line if it is shorter."""
     # Four bytes a character, so that no run is searched for from the start of the line.
-    last = F.greatest(F.char_length(line) - SHINGLE, F.lit(0))
+    last = F.greatest(F.char_length(line) - SHINGLE, F.lit(0)) * 4 + 1
     return let(F.encode(line, "UTF-32"), lambda code: F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(code, i * 4 + 1, F.lit(4 * SHINGLE)))
-    ))
-
-
-def _top(value: Column, bits: int) -> Column:
-    return F.shiftright(value, 64 - bits)
-
-
-def minima(line: Column) -> Column:
-    """The least shingle hash of each bin that has one, in order."""
-    return let(F.sort_array(shingles(line)), lambda hashes: F.filter(
-        hashes, lambda h, i: (i == 0) | (_top(h, BIN_BITS) != _top(F.get(hashes, i - 1), BIN_BITS))
+        F.sequence(F.lit(1), last, F.lit(4)), lambda i: F.xxhash64(F.substring(code, i, F.lit(4 * SHINGLE)))
     ))
 
 
-def bands(least: Column) -> Column:
-    """Hashes of the bands of a signature, from its ``minima``."""
-
-    def starting(h: Column, i: Column) -> Column:
-        following = (F.get(least, i + n) for n in range(1, LEAST))
-        return F.when(
-            (i == 0) | (_top(h, BAND_BITS) != _top(F.get(least, i - 1), BAND_BITS)),
-            F.xxhash64(h, *(F.when(_top(f, BAND_BITS) == _top(h, BAND_BITS), f) for f in following)),
-        )
-
-    return F.array_compact(F.transform(least, starting))
+def _rare_shingles(line: Column) -> Column:
+    """Hashes of the shingles with a rare first character; of all if there is none."""
+    found = F.transform(F.regexp_extract_all(line, F.lit(RARE_START), F.lit(1)), lambda run: F.xxhash64(run))
+    return let(found, lambda f: F.when(F.size(f) > 0, f).otherwise(shingles(line)))
 
 
-def sketch(least: Column) -> Column:
-    """Four bits of the minimum of every second bin, in one number."""
+def _signature(hashes: Column) -> Column:
+    """``sketch`` and ``bands`` of a set of hashes."""
+    ordered = F.sort_array(hashes)
+    around = F.concat(ordered, F.slice(ordered, 1, RUN))
+    bounds = [F.lit((n - BANDS // 2) * (2**64 // BANDS)).cast("long") for n in range(1, BANDS)]
+    marked = F.sort_array(F.concat(ordered, F.array(*bounds)))
+    starts = [F.lit(0)] + [F.array_position(marked, bound).cast("int") - n for n, bound in enumerate(bounds, 1)]
+    bits = [F.shiftleft(F.coalesce(F.get(around, start), F.lit(0)).bitwiseAND(F.lit(255)), 8 * n) for n, start in enumerate(starts)]
+    bands = F.array(*(F.xxhash64(*(F.get(around, start + n) for n in range(RUN))) for start in starts))
+    return F.struct(reduce(Column.bitwiseOR, bits).alias("sketch"), F.array_distinct(bands).alias("bands"))
 
-    def add(found: Column, h: Column) -> Column:
-        at = (_top(h, BIN_BITS - 1) + (1 << BIN_BITS - 2)).cast("int") * 4
-        kept = F.when(_top(h, BIN_BITS) % 2 == 0, h.bitwiseAND(F.lit(15))).otherwise(F.lit(0).cast("long"))
-        return found.bitwiseOR(F.call_function("shiftleft", kept, at))
 
-    return F.aggregate(least, F.lit(0).cast("long"), add)
+def signatures(line: Column) -> Column:
+    """What is kept of a line to find candidates: a ``sketch`` and ``bands``.
 
-
-def signature(line: Column) -> Column:
-    """What is kept of a line to find candidates: its ``sketch`` and its ``bands``."""
-    return let(minima(line), lambda least: F.struct(sketch(least).alias("sketch"), bands(least).alias("bands")))
+    Lines a little longer than ``LONG`` have two such signatures, so that they meet similar lines on both sides of it.
+    """
+    length = F.char_length(line)
+    short, long = F.when(length * SIMILAR < LONG, line), F.when(length >= LONG, line)
+    both = F.array(_signature(shingles(short)).alias("s"), _signature(_rare_shingles(long)).alias("s"))
+    return F.slice(both, F.when(length < LONG, 1).when(length * SIMILAR < LONG, 1).otherwise(2), F.when((length >= LONG) & (length * SIMILAR < LONG), 2).otherwise(1))
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether the sketches of two lines allow for similarity."""
-    other = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
-    other = other.bitwiseOR(F.shiftrightunsigned(other, 2))
-    other = other.bitwiseOR(F.shiftrightunsigned(other, 1)).bitwiseAND(F.lit(0x1111111111111111))
-    return F.bit_count(other) <= SKETCHED
+def _alike(other: Column) -> Column:
+    """Whether two lines may be similar, by the bits in which their sketches differ."""
+    for bits in (4, 2, 1):
+        other = other.bitwiseOR(F.shiftrightunsigned(other, bits))
+    return F.bit_count(other.bitwiseAND(F.lit(0x0101010101010101))) <= SKETCHED
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -100,15 +91,19 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that hold together all distinct lines which a chain of similar candidates connects.
 
-    ``lines`` has the hash ``a`` and the ``signature`` of each distinct line, ``texts`` the hash and the text. All lines
+    ``lines`` has the hash ``a`` and the ``signatures`` of each distinct line, ``texts`` the hash and the text. All lines
     of a small band are compared. Those of a larger one are first compared with its least and greatest hash; then
     only lines that no chain connects yet are compared with each other, so many copies of a line make few pairs.
     """
-    banded = lines.select("a", "signature.sketch", F.explode("signature.bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("n")).where("low < high")
-    members = materialize(banded.join(shared, "band"), "shared_bands")
+    banded = lines.select("a", F.explode("signatures").alias("s")).select("a", "s.sketch", F.explode("s.bands").alias("band"))
+    shared = materialize(banded.groupBy("band").agg(
+        F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("n"), F.bit_xor("sketch").alias("other")
+    ).where("low < high"), "shared_bands")
+    pairs = shared.where((F.col("n") == 2) & _alike(F.col("other"))).select(F.col("low").alias("a"), F.col("high").alias("b"))
+    members = materialize(banded.join(small(shared.where("n > 2").drop("other")), "band"), "band_members")
     few, many = members.where(F.col("n") <= PAIRED), members.where(F.col("n") > PAIRED)
-    near = few.alias("x").join(few.alias("y"), "band").where((F.col("x.a") < F.col("y.a")) & _alike("x", "y")).select("x.a", F.col("y.a").alias("b"))
+    differing = F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))
+    near = pairs.unionAll(few.alias("x").join(few.alias("y"), "band").where((F.col("x.a") < F.col("y.a")) & _alike(differing)).select("x.a", F.col("y.a").alias("b")))
     ends = many.select("a", F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     links = _compared(near.unionAll(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), texts)
 
@@ -121,7 +116,7 @@ def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     first = apart.withColumnRenamed("block", "one").withColumn("two", F.explode("blocks")).alias("x")
     second = apart.withColumnRenamed("block", "two").withColumn("one", F.explode("blocks")).alias("y")
     rest = first.join(second, ["band", "one", "two"]).where(
-        (F.col("x.a") < F.col("y.a")) & (F.col("x.root") != F.col("y.root")) & _alike("x", "y")
+        (F.col("x.a") < F.col("y.a")) & (F.col("x.root") != F.col("y.root")) & _alike(differing)
     ).select("x.a", F.col("y.a").alias("b"))
     return links.unionAll(_compared(rest, texts))
 
@@ -129,18 +124,18 @@ def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without lines that repeat an earlier line, and the number of lines dropped as ``n_dropped``.
 
-    Lines end at a line feed. Blank lines stay. A null text stays null, an empty one empty, and a document may lose
+    Lines end at a line feed. Blank lines stay, also those with a carriage return. A null text stays null, an empty one empty, and a document may lose
     all its lines. Rows that repeat both ``doc_id`` and text count as one document and keep the same lines.
     """
     key = F.struct(F.xxhash64("doc_id", "text").alias("x"), F.xxhash64(F.lit(1), "doc_id", "text").alias("y"))
     lines = documents.where("text is not null").select(
         "doc_id", key.alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line")
-    ).where(F.trim("line") != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    distinct = materialize(lines.groupBy("a", "b").agg(
-        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first(signature(F.col("line"))).alias("signature")
+    ).where(F.trim("line", F.lit(" \t\r")) != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    distinct = materialize(lines.select("a", "b", "doc_id", "at", "document", signatures(F.col("line")).alias("signatures")).groupBy("a", "b").agg(
+        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first("signatures").alias("signatures")
     ), "distinct_lines")
     groups = linked_groups(similar_lines(distinct, lines.select("a", "line")))
-    grouped = distinct.drop("signature").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    grouped = distinct.drop("signatures").join(groups.withColumnRenamed("node", "a"), "a", "left")
     firsts = materialize(grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept")), "first_lines")
     repeated = grouped.where("n > 1 or root is not null").join(small(firsts), "root", "left").select(
         "a", "b", F.coalesce("kept", "first").alias("kept")

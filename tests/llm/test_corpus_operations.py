@@ -1,5 +1,6 @@
 """Operations on whole tables against brute force, with nulls, repeated rows and clashing columns. Texts are made up."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -72,11 +73,32 @@ def test_similar_lines_are_linked_whatever_else_shares_their_band(spark):
         line = "the quick brown fox jumps over the lazy dog near the old mill"
         texts[4], texts[7] = (4, line), (7, line.replace("lazy", "hazy"))
         lines = table(spark, texts, "a long, line string")
-        signature = line_dedup.signature(F.col("line")).withField("bands", F.array(F.lit(1).cast("long")))
-        found = line_dedup.similar_lines(lines.select("a", signature.alias("signature")), lines)
+        signatures = F.transform(line_dedup.signatures(F.col("line")), lambda s: s.withField("bands", F.array(F.lit(1).cast("long"))))
+        found = line_dedup.similar_lines(lines.select("a", signatures.alias("signatures")), lines)
         assert [tuple(r) for r in found.collect()] == [(4, 7)]
 
 
+def test_lines_alike_by_brute_force_are_linked(spark):
+    """Made-up lines of 20 to 400 characters, each with a copy in which some letters differ."""
+    draw = random.Random(5)
+    lines = []
+    for n in range(400):
+        line = "".join(draw.choice("etaoinsrhldcumfpgwybvk     ") for _ in range(20 + n))
+        at = draw.sample(range(len(line)), 1 + len(line) // 60)
+        lines += [line, "".join("x" if i in at else c for i, c in enumerate(line))]
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
+    alike = {(n, n + 1) for n in range(0, 800, 2) if len(sets[n] & sets[n + 1]) >= 0.8 * len(sets[n] | sets[n + 1])}
+    texts = table(spark, list(enumerate(lines)), "a long, line string")
+    found = line_dedup.similar_lines(texts.select("a", line_dedup.signatures(F.col("line")).alias("signatures")), texts)
+    found = {tuple(r) for r in found.collect()}
+    assert found <= alike and len(alike) > 200 and len(found) >= 0.97 * len(alike)
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    found = line_dedup.drop_repeated_lines(table(spark, [(1, "one\r\n\r\n\r\ntwo\r\n\t")])).first()
+    assert (found.text, found.n_dropped) == ("one\r\n\r\n\r\ntwo\r\n\t", 0)
+
+
 def test_unlabelled_documents_are_kept_without_a_language(spark):
     rows = [(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None), (5, "", None)]
     found = corpus_pipeline.known_language(spark, table(spark, rows, "doc_id long, text string, lang string"), "")
