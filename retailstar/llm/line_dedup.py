@@ -45,7 +45,7 @@ def _rare_shingles(line: Column) -> Column:
 
 
 def _signature(hashes: Column) -> Column:
-    """``sketch`` and ``bands`` of a set of hashes."""
+    """``sketch`` and ``bands`` of a set of hashes; not ``present`` if the set is null."""
     ordered = F.sort_array(hashes)
     around = F.concat(ordered, F.slice(ordered, 1, RUN))
     bounds = [F.lit((n - BANDS // 2) * (2**64 // BANDS)).cast("long") for n in range(1, BANDS)]
@@ -53,18 +53,21 @@ def _signature(hashes: Column) -> Column:
     starts = [F.lit(0)] + [F.array_position(marked, bound).cast("int") - n for n, bound in enumerate(bounds, 1)]
     bits = [F.shiftleft(F.coalesce(F.get(around, start), F.lit(0)).bitwiseAND(F.lit(255)), 8 * n) for n, start in enumerate(starts)]
     bands = F.array(*(F.xxhash64(*(F.get(around, start + n) for n in range(RUN))) for start in starts))
-    return F.struct(reduce(Column.bitwiseOR, bits).alias("sketch"), F.array_distinct(bands).alias("bands"))
+    return F.struct(hashes.isNotNull().alias("present"), reduce(Column.bitwiseOR, bits).alias("sketch"), F.array_distinct(bands).alias("bands"))
 
 
-def signatures(line: Column) -> Column:
-    """What is kept of a line to find candidates: a ``sketch`` and ``bands``.
+def with_signatures(lines: DataFrame) -> DataFrame:
+    """Add ``signatures``, what is kept of each ``line`` to find candidates: for each a ``sketch`` and ``bands``.
 
-    Lines a little longer than ``LONG`` have two such signatures, so that they meet similar lines on both sides of it.
+    Lines a little longer than ``LONG`` have two signatures, so that they meet similar lines on both sides of it.
     """
-    length = F.char_length(line)
-    short, long = F.when(length * SIMILAR < LONG, line), F.when(length >= LONG, line)
-    both = F.array(_signature(shingles(short)).alias("s"), _signature(_rare_shingles(long)).alias("s"))
-    return F.slice(both, F.when(length < LONG, 1).when(length * SIMILAR < LONG, 1).otherwise(2), F.when((length >= LONG) & (length * SIMILAR < LONG), 2).otherwise(1))
+    length = F.char_length("line")
+    # Columns of their own: within one expression, the hashes would be computed again for every band.
+    hashed = lines.withColumns({
+        "_all": F.when(length * SIMILAR < LONG, shingles(F.col("line"))),
+        "_rare": F.when(length >= LONG, _rare_shingles(F.col("line"))),
+    })
+    return hashed.withColumn("signatures", F.array(_signature(F.col("_all")), _signature(F.col("_rare")))).drop("_all", "_rare")
 
 
 def _alike(other: Column) -> Column:
@@ -95,7 +98,7 @@ def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     of a small band are compared. Those of a larger one are first compared with its least and greatest hash; then
     only lines that no chain connects yet are compared with each other, so many copies of a line make few pairs.
     """
-    banded = lines.select("a", F.explode("signatures").alias("s")).select("a", "s.sketch", F.explode("s.bands").alias("band"))
+    banded = lines.select("a", F.explode("signatures").alias("s")).where("s.present").select("a", "s.sketch", F.explode("s.bands").alias("band"))
     shared = materialize(banded.groupBy("band").agg(
         F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("n"), F.bit_xor("sketch").alias("other")
     ).where("low < high"), "shared_bands")
@@ -131,7 +134,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = documents.where("text is not null").select(
         "doc_id", key.alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     ).where(F.trim("line", F.lit(" \t\r")) != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    distinct = materialize(lines.select("a", "b", "doc_id", "at", "document", signatures(F.col("line")).alias("signatures")).groupBy("a", "b").agg(
+    distinct = materialize(with_signatures(lines).groupBy("a", "b").agg(
         F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first("signatures").alias("signatures")
     ), "distinct_lines")
     groups = linked_groups(similar_lines(distinct, lines.select("a", "line")))

@@ -73,8 +73,8 @@ def test_similar_lines_are_linked_whatever_else_shares_their_band(spark):
         line = "the quick brown fox jumps over the lazy dog near the old mill"
         texts[4], texts[7] = (4, line), (7, line.replace("lazy", "hazy"))
         lines = table(spark, texts, "a long, line string")
-        signatures = F.transform(line_dedup.signatures(F.col("line")), lambda s: s.withField("bands", F.array(F.lit(1).cast("long"))))
-        found = line_dedup.similar_lines(lines.select("a", signatures.alias("signatures")), lines)
+        signatures = F.transform("signatures", lambda s: s.withField("bands", F.array(F.lit(1).cast("long"))))
+        found = line_dedup.similar_lines(line_dedup.with_signatures(lines).select("a", signatures.alias("signatures")), lines)
         assert [tuple(r) for r in found.collect()] == [(4, 7)]
 
 
@@ -89,7 +89,7 @@ def test_lines_alike_by_brute_force_are_linked(spark):
     sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
     alike = {(n, n + 1) for n in range(0, 800, 2) if len(sets[n] & sets[n + 1]) >= 0.8 * len(sets[n] | sets[n + 1])}
     texts = table(spark, list(enumerate(lines)), "a long, line string")
-    found = line_dedup.similar_lines(texts.select("a", line_dedup.signatures(F.col("line")).alias("signatures")), texts)
+    found = line_dedup.similar_lines(line_dedup.with_signatures(texts), texts)
     found = {tuple(r) for r in found.collect()}
     assert found <= alike and len(alike) > 200 and len(found) >= 0.97 * len(alike)
 
