@@ -1,9 +1,9 @@
 """Remove repeated lines from a corpus, also if they differ a little.
 
-Equal lines are grouped by a hash. Of every distinct line a MinHash signature is made from its runs of five
-characters: their hashes are sorted, and from each of eight fixed bounds on, the next four hashes make a band. Lines
-that agree in a band are candidates; the exact Jaccard similarity of all their shingles decides. Linked lines form
-groups, and each group keeps its first line by ``doc_id`` and position.
+Equal lines are grouped by a hash. Every distinct line is cut into its runs of five characters, one row each, and the least
+hashes of a line in 32 orders are its MinHash signature. Four of them make a band. Lines that agree in a band are candidates;
+the exact Jaccard similarity of all their shingles decides. Linked lines form groups, and each group keeps its first line
+by ``doc_id`` and position.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ from retailstar.sources.tables import materialize
 #: Jaccard similarity from which lines count as repeated, and characters in the shingles that it is taken from.
 SIMILAR, SHINGLE = 0.8, 5
 #: Bands of a signature and hashes in a band. Lines of similarity 0.8 share a band with a probability of 98.5 %, of 0.85 with 99.8 %.
-BANDS, RUN = 8, 4
-#: A line's sketch has eight bits of the first hash of each band; candidates differ in at most so many of the eight.
-SKETCHED = 4
-#: From so many characters on, a signature takes only shingles that do not start with a space or one of the most frequent letters.
-LONG, RARE_START = 100, r"(?s)(?=([^ etaoinsrhl].{4}))"
-#: Lines of a band that are all compared at once; lines in a block of a larger band.
-PAIRED, BLOCK = 24, 4096
+BANDS, ROWS = 8, 4
+#: Candidates agree in at least so many of the 32 hashes; lines of similarity 0.8 agree in 25.6 on average.
+AGREEING = 17
+#: Lines in a block of a large band.
+BLOCK = 4096
+SKETCH = [f"sketch_{row}" for row in range(ROWS)]
 
 
 def shingles(line: Column) -> Column:
@@ -38,43 +37,42 @@ def shingles(line: Column) -> Column:
     ))
 
 
-def _rare_shingles(line: Column) -> Column:
-    """Hashes of the shingles with a rare first character; of all if there is none."""
-    found = F.transform(F.regexp_extract_all(line, F.lit(RARE_START), F.lit(1)), lambda run: F.xxhash64(run))
-    return let(found, lambda f: F.when(F.size(f) > 0, f).otherwise(shingles(line)))
-
-
-def _signature(hashes: Column) -> Column:
-    """``sketch`` and ``bands`` of a set of hashes; not ``present`` if the set is null."""
-    ordered = F.sort_array(hashes)
-    around = F.concat(ordered, F.slice(ordered, 1, RUN))
-    bounds = [F.lit((n - BANDS // 2) * (2**64 // BANDS)).cast("long") for n in range(1, BANDS)]
-    marked = F.sort_array(F.concat(ordered, F.array(*bounds)))
-    starts = [F.lit(0)] + [F.array_position(marked, bound).cast("int") - n for n, bound in enumerate(bounds, 1)]
-    bits = [F.shiftleft(F.coalesce(F.get(around, start), F.lit(0)).bitwiseAND(F.lit(255)), 8 * n) for n, start in enumerate(starts)]
-    bands = F.array(*(F.xxhash64(*(F.get(around, start + n) for n in range(RUN))) for start in starts))
-    return F.struct(hashes.isNotNull().alias("present"), reduce(Column.bitwiseOR, bits).alias("sketch"), F.array_distinct(bands).alias("bands"))
+def with_signatures(texts: DataFrame) -> DataFrame:
+    """For each distinct line of ``texts`` (a, line) its ``bands``, and a byte of each hash in four ``sketch`` columns.
 
+    A band takes the shingle hashes in an order of its own, by rotating their bits, and keeps the least hash from each quarter on.
+    """
+    coded = texts.groupBy("a").agg(F.first("line").alias("line")).select(
+        "a", F.encode("line", "UTF-32").alias("code"), F.greatest(F.char_length("line") - SHINGLE, F.lit(0)).alias("last")
+    )
+    # One row a shingle keeps the hashing in generated code. The rows of a line stay in its partition, so this shuffles nothing.
+    runs = coded.select("a", "code", F.explode(F.sequence(F.lit(0), "last")).alias("at")).select(
+        "a", F.xxhash64(F.substring("code", F.col("at") * 4 + 1, F.lit(4 * SHINGLE))).alias("hash")
+    )
+    least = runs.groupBy("a").agg(*(
+        F.min(_rotated(F.col("hash"), 8 * band).bitwiseXOR(F.lit((row - ROWS // 2) * (2**64 // ROWS)))).alias(f"least_{band}_{row}")
+        for band in range(BANDS) for row in range(ROWS)
+    ))
+    bands = F.array(*(F.xxhash64(F.lit(band), *(f"least_{band}_{row}" for row in range(ROWS))) for band in range(BANDS)))
+    return least.select("a", bands.alias("bands"), *(
+        reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"least_{band}_{row}").bitwiseAND(F.lit(255)), 8 * band) for band in range(BANDS))).alias(SKETCH[row])
+        for row in range(ROWS)
+    ))
 
-def with_signatures(lines: DataFrame) -> DataFrame:
-    """Add ``signatures``, what is kept of each ``line`` to find candidates: for each a ``sketch`` and ``bands``.
 
-    Lines a little longer than ``LONG`` have two signatures, so that they meet similar lines on both sides of it.
-    """
-    length = F.char_length("line")
-    # Columns of their own: within one expression, the hashes would be computed again for every band.
-    hashed = lines.withColumns({
-        "_all": F.when(length * SIMILAR < LONG, shingles(F.col("line"))),
-        "_rare": F.when(length >= LONG, _rare_shingles(F.col("line"))),
-    })
-    return hashed.withColumn("signatures", F.array(_signature(F.col("_all")), _signature(F.col("_rare")))).drop("_all", "_rare")
+def _rotated(hashed: Column, bits: int) -> Column:
+    return F.shiftleft(hashed, bits).bitwiseOR(F.shiftrightunsigned(hashed, 64 - bits)) if bits else hashed
 
 
-def _alike(other: Column) -> Column:
-    """Whether two lines may be similar, by the bits in which their sketches differ."""
-    for bits in (4, 2, 1):
-        other = other.bitwiseOR(F.shiftrightunsigned(other, bits))
-    return F.bit_count(other.bitwiseAND(F.lit(0x0101010101010101))) <= SKETCHED
+def _alike(one: str, other: str) -> Column:
+    """Whether two lines may be similar, by the bytes in which their sketches agree."""
+    differing = F.lit(0)
+    for column in SKETCH:
+        bits = F.col(f"{one}.{column}").bitwiseXOR(F.col(f"{other}.{column}"))
+        for by in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, by))
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return differing <= BANDS * ROWS - AGREEING
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -91,35 +89,30 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(sets.where(similar).select("a", "b"), "similar_lines")
 
 
-def similar_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_lines(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that hold together all distinct lines which a chain of similar candidates connects.
 
-    ``lines`` has the hash ``a`` and the ``signatures`` of each distinct line, ``texts`` the hash and the text. All lines
-    of a small band are compared. Those of a larger one are first compared with its least and greatest hash; then
-    only lines that no chain connects yet are compared with each other, so many copies of a line make few pairs.
+    ``signatures`` are those of the lines in ``texts`` (a hash ``a`` and the ``line``). The lines of a band are first compared
+    with its least ``a``; then only lines that no chain connects yet are compared with each other, so many copies of a line make few pairs.
     """
-    banded = lines.select("a", F.explode("signatures").alias("s")).where("s.present").select("a", "s.sketch", F.explode("s.bands").alias("band"))
-    shared = materialize(banded.groupBy("band").agg(
-        F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("n"), F.bit_xor("sketch").alias("other")
-    ).where("low < high"), "shared_bands")
-    pairs = shared.where((F.col("n") == 2) & _alike(F.col("other"))).select(F.col("low").alias("a"), F.col("high").alias("b"))
-    members = materialize(banded.join(small(shared.where("n > 2").drop("other")), "band"), "band_members")
-    few, many = members.where(F.col("n") <= PAIRED), members.where(F.col("n") > PAIRED)
-    differing = F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))
-    near = pairs.unionAll(few.alias("x").join(few.alias("y"), "band").where((F.col("x.a") < F.col("y.a")) & _alike(differing)).select("x.a", F.col("y.a").alias("b")))
-    ends = many.select("a", F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    links = _compared(near.unionAll(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), texts)
+    signed = materialize(signatures, "line_signatures")
+    banded = signed.select("a", F.explode("bands").alias("band"), *SKETCH)
+    shared = materialize(banded.groupBy("band").agg(F.min("a").alias("low"), F.count("*").alias("n")).where("n > 1"), "shared_bands")
+    members = materialize(banded.join(small(shared), "band"), "band_members")
+    lows, others = members.where("a = low"), members.where("a <> low")
+    near = others.alias("x").join(lows.alias("y"), "band").where(_alike("x", "y"))
+    links = _compared(near.select(F.col("y.a").alias("a"), F.col("x.a").alias("b")), texts)
 
     roots = linked_groups(links).withColumnRenamed("node", "a")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    apart = materialize(many.join(roots, "a", "left").select(
-        "a", "band", "sketch", F.coalesce("root", "a").alias("root"), F.pmod("a", blocks).cast("int").alias("block"),
+    apart = materialize(others.where("n > 2").join(roots, "a", "left").select(
+        "a", "band", *SKETCH, F.coalesce("root", "a").alias("root"), F.pmod("a", blocks).cast("int").alias("block"),
         F.sequence(F.lit(0), blocks - 1).alias("blocks"),
-    ), "large_bands")
+    ), "unlinked_members")
     first = apart.withColumnRenamed("block", "one").withColumn("two", F.explode("blocks")).alias("x")
     second = apart.withColumnRenamed("block", "two").withColumn("one", F.explode("blocks")).alias("y")
     rest = first.join(second, ["band", "one", "two"]).where(
-        (F.col("x.a") < F.col("y.a")) & (F.col("x.root") != F.col("y.root")) & _alike(differing)
+        (F.col("x.a") < F.col("y.a")) & (F.col("x.root") != F.col("y.root")) & _alike("x", "y")
     ).select("x.a", F.col("y.a").alias("b"))
     return links.unionAll(_compared(rest, texts))
 
@@ -131,14 +124,15 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     all its lines. Rows that repeat both ``doc_id`` and text count as one document and keep the same lines.
     """
     key = F.struct(F.xxhash64("doc_id", "text").alias("x"), F.xxhash64(F.lit(1), "doc_id", "text").alias("y"))
-    lines = documents.where("text is not null").select(
-        "doc_id", key.alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line")
-    ).where(F.trim("line", F.lit(" \t\r")) != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    distinct = materialize(with_signatures(lines).groupBy("a", "b").agg(
-        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n"), F.first("signatures").alias("signatures")
+    # The key in a step of its own, before the lines: it would else be computed for every line.
+    cut = documents.where("text is not null").select("doc_id", key.alias("document"), F.split("text", "\n").alias("lines"))
+    lines = cut.select("doc_id", "document", F.posexplode("lines").alias("at", "line")).where(F.trim("line", F.lit(" \t\r")) != "").select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    distinct = materialize(lines.groupBy("a", "b").agg(
+        F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n")
     ), "distinct_lines")
-    groups = linked_groups(similar_lines(distinct, lines.select("a", "line")))
-    grouped = distinct.drop("signatures").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    texts = lines.select("a", "line")
+    groups = linked_groups(similar_lines(with_signatures(texts), texts))
+    grouped = distinct.join(groups.withColumnRenamed("node", "a"), "a", "left")
     firsts = materialize(grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept")), "first_lines")
     repeated = grouped.where("n > 1 or root is not null").join(small(firsts), "root", "left").select(
         "a", "b", F.coalesce("kept", "first").alias("kept")

@@ -73,8 +73,8 @@ def test_similar_lines_are_linked_whatever_else_shares_their_band(spark):
         line = "the quick brown fox jumps over the lazy dog near the old mill"
         texts[4], texts[7] = (4, line), (7, line.replace("lazy", "hazy"))
         lines = table(spark, texts, "a long, line string")
-        signatures = F.transform("signatures", lambda s: s.withField("bands", F.array(F.lit(1).cast("long"))))
-        found = line_dedup.similar_lines(line_dedup.with_signatures(lines).select("a", signatures.alias("signatures")), lines)
+        one_band = line_dedup.with_signatures(lines).withColumn("bands", F.array(F.lit(1).cast("long")))
+        found = line_dedup.similar_lines(one_band, lines)
         assert [tuple(r) for r in found.collect()] == [(4, 7)]
 
 
