@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import model
-from retailstar.plans import analytics, build, checks, history, models, recommend, reports, suite, traffic, warehouse
+from retailstar.plans import analytics, build, checks, deliveries, history, models, recommend, reports, suite, traffic, warehouse
 from retailstar.plans.star import Star, sales_enriched as _sales_enriched, traffic_enriched as _traffic_enriched
 from retailstar.session import run_dir, shared_dir
 from retailstar.sources.raw import RawTables
@@ -306,6 +306,15 @@ def audit_keys(spark: SparkSession, root: str) -> DataFrame:
     return build.write_audit(spark, RawTables(spark, root), _store(spark, "audit_keys"))
 
 
+def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return deliveries.write_profile({name: raw.table(name) for name in model.RAW_SCHEMAS}, _store(spark, "profile_raw_tables"))
+
+
+def revenue_by_arrival_month(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.revenue_by_arrival_month(_star(spark, root), RawTables(spark, root).fact_sales)
+
+
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return build.customer_surrogate_keys(RawTables(spark, root).dim_customer)
 

@@ -189,13 +189,15 @@ def online_orders_reconciliation(star: Star) -> DataFrame:
 
     ``gap`` = traffic orders minus sale orders; a large positive gap points at
     sale loads that are missing, a negative one at tracking that lost orders.
+    Traffic rows of single products are left out, for an order of several products
+    counts in each of them. Sales count whether or not their product is known.
     Either side may be missing for a day (NULL). Both sides are aggregated
     before the full outer join on (store, day).
     """
     online = star.stores.where(F.col("channel") == "Online").select("store_key")
-    web = _valid_traffic(star).join(online, "store_key", "left_semi").groupBy("store_key", "full_date") \
+    web = _valid_traffic(star).where(F.col("product_key").isNull()).join(online, "store_key", "left_semi").groupBy("store_key", "full_date") \
         .agg(F.sum("orders").alias("traffic_orders"))
-    sold = enriched_lines(star).where(F.col("channel") == "Online").groupBy("store_key", "full_date") \
+    sold = star.with_day(star.sales).join(online, "store_key", "left_semi").groupBy("store_key", "full_date") \
         .agg(F.count_distinct("order_id").alias("sale_orders"))
     both = web.join(sold, ["store_key", "full_date"], "full")
     return both.select("store_key", "full_date", "traffic_orders", "sale_orders",
@@ -205,9 +207,11 @@ def online_orders_reconciliation(star: Star) -> DataFrame:
 ONLINE_ORDERS_RECONCILIATION_SQL = with_prelude("""
 WITH w AS (SELECT t.store_key, c.full_date, CAST(sum(t.orders) AS BIGINT) AS traffic_orders
            FROM fact_web_traffic t JOIN calendar c ON t.date_key = c.date_key
-           JOIN dim_store st ON t.store_key = st.store_key WHERE st.channel = 'Online' GROUP BY 1, 2),
-s AS (SELECT store_key, full_date, count(DISTINCT order_id) AS sale_orders FROM lines
-      WHERE channel = 'Online' GROUP BY 1, 2)
+           JOIN dim_store st ON t.store_key = st.store_key
+           WHERE st.channel = 'Online' AND t.product_key IS NULL GROUP BY 1, 2),
+s AS (SELECT f.store_key, c.full_date, count(DISTINCT f.order_id) AS sale_orders
+      FROM sales f JOIN calendar c ON f.date_key = c.date_key JOIN dim_store st ON f.store_key = st.store_key
+      WHERE st.channel = 'Online' GROUP BY 1, 2)
 SELECT coalesce(w.store_key, s.store_key) AS store_key, coalesce(w.full_date, s.full_date) AS full_date,
        w.traffic_orders, s.sale_orders, w.traffic_orders - s.sale_orders AS gap
 FROM w FULL OUTER JOIN s ON w.store_key = s.store_key AND w.full_date = s.full_date

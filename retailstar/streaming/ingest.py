@@ -5,10 +5,11 @@ Every job reads its source folder as a file stream with the declared schema
 read in arrival order) and keeps a Spark checkpoint for restarts.
 
 Exactly-once output: each micro-batch is committed to a ``TableStore`` table
-with the batch id as its mark. Spark replays a batch whose commit it did not
-record; the replay finds its mark already committed and writes nothing, so no
-row is ever written twice and a restart from the checkpoint resumes without
-loss.
+with the stream's identity and the batch id as its mark. Spark replays a batch
+whose commit it did not record; the replay finds its mark already committed and
+writes nothing, so no row is ever written twice and a restart from the
+checkpoint resumes without loss. A new checkpoint is a new stream: its batches
+are not taken for those of an earlier one.
 """
 
 from __future__ import annotations
@@ -22,13 +23,18 @@ from retailstar.functions import calendar, measures
 from retailstar.operators.changes import latest_changes
 from retailstar.operators.dedupe import first_delivery
 from retailstar.operators.ordering import global_running
-from retailstar.sources.tables import TableStore
+from retailstar.sources.tables import TableStore, materialize
 
 RAW_SALES_COLUMNS = [f.name for f in model.RAW_SALES.fields]
 
 
-def _already_committed(store: TableStore, table: str, batch_id: int) -> bool:
-    return any(c["mark"] == str(batch_id) for c in store.commits(table))
+def _mark(spark: SparkSession, batch_id: int) -> str:
+    """Identity of a batch: that of its stream, which Spark keeps in the checkpoint, and its number."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
+def _already_committed(store: TableStore, table: str, mark: str) -> bool:
+    return any(c["mark"] == mark for c in store.commits(table))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
@@ -56,13 +62,14 @@ def ingest_sales(spark: SparkSession, source: str, store: TableStore, checkpoint
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_committed(store, table, batch_id):
+        mark = _mark(spark, batch_id)
+        if _already_committed(store, table, mark):
             return
         fresh = first_delivery(batch, columns=RAW_SALES_COLUMNS)
         if store.exists(table):
             loaded = store.read_all(table, model.RAW_SALES)
             fresh = fresh.join(loaded.select("sales_id"), "sales_id", "left_anti")
-        store.commit(table, fresh.select(*RAW_SALES_COLUMNS), mark=str(batch_id))
+        store.commit(table, fresh.select(*RAW_SALES_COLUMNS), mark=mark)
 
     _run(_source(spark, model.RAW_SALES, source, max_files), handle, checkpoint)
     return store.read_all(table, model.RAW_SALES)
@@ -89,24 +96,27 @@ def daily_store_revenue(spark: SparkSession, source: str, dim_store: DataFrame,
     when it arrives before 00:00 of day + 1 + close_after_days. Only the first
     delivery of a sales_id counts (ids seen in earlier batches are kept in a
     seen-ids table). Each batch adds its per-(store, day) deltas to the totals
-    table and appends its late lines to a side table.
+    table and appends its late lines to a side table. The totals come last: a
+    batch stopped before them is done again, without the tables it has written.
     """
     stores = dim_store.select("store_key")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_committed(store, "totals", batch_id):
+        mark = _mark(spark, batch_id)
+        if _already_committed(store, "totals", mark):
             return
         fresh = first_delivery(batch, columns=RAW_SALES_COLUMNS)
-        if store.exists("seen_ids"):
-            fresh = fresh.join(store.read_all("seen_ids", T.StructType([T.StructField("sales_id", T.LongType())])),
-                               "sales_id", "left_anti")
-        fresh = fresh.persist()
-        store.commit("seen_ids", fresh.select("sales_id"), mark=str(batch_id))
+        # Ids that this batch itself left before a stop are not repeats.
+        earlier = [c["version"] for c in store.commits("seen_ids") if c["mark"] != mark]
+        seen = store.read_versions("seen_ids", earlier, T.StructType([T.StructField("sales_id", T.LongType())]))
+        fresh = materialize(fresh.join(seen, "sales_id", "left_anti"), "fresh_lines")
+        if not _already_committed(store, "seen_ids", mark):
+            store.commit("seen_ids", fresh.select("sales_id"), mark=mark)
         lines = calendar.with_sale_day(fresh).join(stores, "store_key")
         close = F.to_timestamp_ntz(F.date_format(F.date_add("full_date", 1 + close_after_days), "yyyy-MM-dd"))
         lines = lines.withColumn("_on_time", F.col("loaded_at") < close)
-        store.commit("late_lines", lines.where(~F.col("_on_time")).select(*RAW_SALES_COLUMNS),
-                     mark=str(batch_id))
+        if not _already_committed(store, "late_lines", mark):
+            store.commit("late_lines", lines.where(~F.col("_on_time")).select(*RAW_SALES_COLUMNS), mark=mark)
         deltas = lines.groupBy("store_key", "full_date").agg(
             F.sum(F.when(F.col("_on_time"), measures.revenue())).alias("revenue"),
             F.count_if(F.col("_on_time")).alias("lines"),
@@ -119,8 +129,7 @@ def daily_store_revenue(spark: SparkSession, source: str, dim_store: DataFrame,
             F.sum("lines").cast("long").alias("lines"),
             F.sum("late_lines").cast("long").alias("late_lines"),
         )
-        store.commit("totals", totals, mark=str(batch_id))
-        fresh.unpersist()
+        store.commit("totals", totals, mark=mark)
 
     _run(_source(spark, model.RAW_SALES, source, max_files), handle, checkpoint)
     return store.read_latest("totals", STORE_DAY_SCHEMA) if store.exists("totals") \
@@ -152,7 +161,8 @@ def traffic_daily_totals(spark: SparkSession, source: str, store: TableStore, ch
         *[F.sum(c).alias(c) for c in model.TRAFFIC_COUNTERS], F.count(F.lit(1)).alias("source_rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_committed(store, table, batch_id):
+        mark = _mark(spark, batch_id)
+        if _already_committed(store, table, mark):
             return
         changed = batch.select(*TRAFFIC_TOTALS_SCHEMA.names)
         if store.exists(table):
@@ -160,7 +170,7 @@ def traffic_daily_totals(spark: SparkSession, source: str, store: TableStore, ch
                 changed.select("store_key", "date_key"),
                 ["store_key", "date_key"], "left_anti")
             changed = kept.unionByName(changed)
-        store.commit(table, changed, mark=str(batch_id))
+        store.commit(table, changed, mark=mark)
 
     query = (totals.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -244,10 +254,11 @@ def upsert_customers(spark: SparkSession, source: str, dim_customer: DataFrame,
         F.lit(False).alias("deleted"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_committed(store, table, batch_id):
+        mark = _mark(spark, batch_id)
+        if _already_committed(store, table, mark):
             return
         state = store.read_latest(table, UPSERT_STATE) if store.exists(table) else initial
-        store.commit(table, _apply_upserts(state, batch), mark=str(batch_id))
+        store.commit(table, _apply_upserts(state, batch), mark=mark)
 
     _run(_source(spark, model.CUSTOMER_CHANGES, source, max_files), handle, checkpoint)
     current = store.read_latest(table, UPSERT_STATE) if store.exists(table) else initial

@@ -4,7 +4,7 @@ import pytest
 from support import assert_same_rows, data_dir, duckdb_rows
 
 from retailstar import jobs
-from retailstar.plans import analytics, build, checks, history, reports, star, traffic, warehouse
+from retailstar.plans import analytics, build, checks, deliveries, history, reports, star, traffic, warehouse
 
 CASES = {
     "sales_enriched": star.SALES_ENRICHED_SQL,
@@ -67,6 +67,7 @@ CASES = {
     "revenue_per_session": traffic.REVENUE_PER_SESSION_SQL,
     "late_arrival_report": traffic.LATE_ARRIVAL_REPORT_SQL,
     "online_orders_reconciliation": traffic.ONLINE_ORDERS_RECONCILIATION_SQL,
+    "revenue_by_arrival_month": deliveries.REVENUE_BY_ARRIVAL_MONTH_SQL,
     "conform_sales": build.CONFORM_SALES_SQL,
     "dedupe_sales": build.DEDUPE_SALES_SQL,
     "quarantine_invalid_sales": build.QUARANTINE_INVALID_SALES_SQL,

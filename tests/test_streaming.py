@@ -4,6 +4,9 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from builders import T0, customer, frame, sale, store, traffic
 
 from retailstar import model
@@ -39,8 +42,38 @@ def test_sales_ingest_drops_repeats_across_batches_and_restarts(spark):
 def test_replayed_batch_writes_nothing_twice(spark):
     store = TableStore(spark, _folder(spark, "tables"))
     store.commit("fact_sales", spark.range(2), mark="0")
-    assert ingest._already_committed(store, "fact_sales", 0)
-    assert not ingest._already_committed(store, "fact_sales", 1)
+    assert ingest._already_committed(store, "fact_sales", "0")
+    assert not ingest._already_committed(store, "fact_sales", "1")
+
+
+@pytest.mark.parametrize("stopped_after", ["seen_ids", "late_lines", "totals"])
+def test_daily_store_revenue_survives_a_stop_between_its_tables(spark, stopped_after):
+    class Stopping(TableStore):
+        def commit(self, name, df, mark=None):
+            record = super().commit(name, df, mark)
+            if name == stopped_after:
+                raise RuntimeError("stopped")
+            return record
+
+    rows = [sale(1, price="10.00"), sale(2, price="5.00", loaded_at=dt.datetime(2024, 1, 6)), sale(3, price="7.00")]
+    src, ck, tables = (_folder(spark, name) for name in ("src", "ck", "tables"))
+    _land(frame(spark, model.RAW_SALES, rows), src)
+    stores = frame(spark, model.DIM_STORE, [store_row()])
+    with pytest.raises(StreamingQueryException):
+        ingest.daily_store_revenue(spark, src, stores, Stopping(spark, tables), ck)
+    store = TableStore(spark, tables)
+    out = ingest.daily_store_revenue(spark, src, stores, store, ck)
+    assert [tuple(r) for r in out.collect()] == [(1, dt.date(2024, 1, 2), Decimal("17.00"), 2, 1)]
+    assert store.read_all("late_lines", model.RAW_SALES).count() == 1
+
+
+def test_a_new_checkpoint_skips_no_lines(spark):
+    store = TableStore(spark, _folder(spark, "tables"))
+    for sales in ([sale(1)], [sale(1), sale(2)]):
+        src = _folder(spark, "src")
+        _land(frame(spark, model.RAW_SALES, sales), src)
+        out = ingest.ingest_sales(spark, src, store, _folder(spark, "ck"))
+    assert sorted(r["sales_id"] for r in out.collect()) == [1, 2]
 
 
 def test_daily_store_revenue_counts_late_lines_apart(spark):
