@@ -2,7 +2,8 @@
 
 Patterns find assignments, access keys and long hexadecimal strings. Other random strings show in their
 token efficiency: ordinary words need few tokens for many characters, random characters need many.
-Digests of known lengths and identifiers are not reported by that test.
+Digests of known lengths and identifiers are not reported by that test. Paths and strings with a time in them
+are tested part by part. The time of a scan grows with the length of the text, however many findings it has.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9_=+/-]+|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})"
 )
+#: A path: names of lower-case letters and digits, perhaps with a capital first, between slashes.
+PATH = re.compile(r"[A-Z]?[a-z0-9_=+-]*(?:/[A-Z]?[a-z0-9_=+-]*)+")
+#: A point in time as file names write it.
+TIME = re.compile(r"[12][0-9]{3}-?[01][0-9]-?[0-3][0-9]T[0-2][0-9]-?[0-5][0-9](?:-?[0-5][0-9])?Z?")
+TIME_OR_SLASH = re.compile(f"{TIME.pattern}|/")
 #: How the vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FOUND = {"spans": "array<struct<kind:string,start:int,end:int>>"}
@@ -58,17 +64,31 @@ class SecretScanner:
         spans = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-        covered = list(spans)
-        spans += [
-            ("random", start, end) for start, end in self._random_strings(text)
-            if not any(a < end and start < b for _, a, b in covered)
-        ]
+        covered = sorted((a, b) for _, a, b in spans)
+        reached = at = 0
+        for start, end in self._random_strings(text):
+            while at < len(covered) and covered[at][0] < end:
+                reached = max(reached, covered[at][1])
+                at += 1
+            if reached <= start:
+                spans.append(("random", start, end))
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
     def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
         for m in CANDIDATE.finditer(text):
-            if not KNOWN.fullmatch(m[0]) and len(m[0]) < CHARACTERS_PER_TOKEN * len(self._encode(m[0])):
-                yield m.span()
+            for start, end in _parts(m[0]):
+                part = m[0][start:end]
+                if CANDIDATE.fullmatch(part) and not KNOWN.fullmatch(part) and len(part) < CHARACTERS_PER_TOKEN * len(self._encode(part)):
+                    yield m.start() + start, m.start() + end
+
+
+def _parts(string: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what stands between times, and in a path between slashes."""
+    at = 0
+    for separator in (TIME_OR_SLASH if PATH.fullmatch(string) else TIME).finditer(string):
+        yield at, separator.start()
+        at = separator.end()
+    yield at, len(string)
 
 
 def find_secrets(text: Column, ranks: str) -> Column:

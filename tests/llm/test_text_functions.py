@@ -2,6 +2,7 @@
 
 import random
 import string
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,23 @@ def test_random_keys_of_each_alphabet_are_found():
     assert scanner.scan("Donaudampfschifffahrtsgesellschaft incomprehensibilities") == []
 
 
+def test_paths_and_times_are_not_secrets_but_keys_in_them_are():
+    """The keys are made up for the test."""
+    scanner = secret_scan.SecretScanner(secret_scan.default_ranks())
+    for text in ("/usr/lib/x86_64-linux-gnu/libc", "src/app/ui/js/lib/v2/index", "2024-01-15T10-30-00Z-us-east-1"):
+        assert scanner.scan(text) == []
+    assert scanner.scan("api/v1/k7x2q9z4w8v3t6y1p5n0j/info") == [("random", 7, 28)]
+    assert scanner.scan("xQ9z/Kf3LmW8vRt2/YpB6nJd4HcT7s") == [("random", 0, 30)]
+
+
+def test_many_findings_take_linear_time():
+    scanner = secret_scan.SecretScanner(secret_scan.default_ranks())
+    unit = "x 0123456789abcdef xQ9zKf3LmW8vRt2YpB6nJd4H "
+    started = time.perf_counter()
+    found = scanner.scan(unit * 20_000)
+    assert len(found) == 40_000 and time.perf_counter() - started < 20
+
+
 def test_main_text_of_an_article_with_menus_around_it():
     page = (
         '<html><nav><a href="/a>b">Menu</a></nav><div class="ad">Buy now</div><article><h1>A &amp; B</h1>'
