@@ -34,6 +34,8 @@ MARKS = re.compile(
     r"""|share|sharing|social|related|newsletter|subscribe|login|search)(?![a-z])""",
     re.IGNORECASE,
 )
+#: The id of a heading is an anchor named after its words ("related-work") and says nothing about its place.
+HEADINGS, ANCHOR = frozenset("h1 h2 h3 h4 h5 h6".split()), re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 LABELS = frozenset(("article", "main"))
 #: An article element with no more than this share of the page's words only points to another page.
 TEASER = 0.1
@@ -78,6 +80,8 @@ def page_items(page: str) -> list[tuple[str, str]]:
         if texts[i]:
             items.append(("", texts[i]))
         name, closing, attributes = tags[i]
+        if attributes and name in HEADINGS:
+            attributes = ANCHOR.sub("", attributes)
         if i in ends and name not in ("html", "body") and (
             name in ASIDE or name == "header" and labelled <= 0 or attributes and MARKS.search(attributes)
         ):

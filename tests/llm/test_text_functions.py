@@ -75,6 +75,11 @@ def test_many_findings_take_linear_time():
     assert len(found) == 40_000 and time.perf_counter() - started < 20
 
 
+def test_headings_with_anchors_stay_in_the_article():
+    page = '<article><h2 id="related-work">Related work</h2><p>One two three</p><h2 id=search>Search</h2><p>Four</p></article>'
+    assert main_text.main_text(page, main_text.PageWeights()) == "Related work\nOne two three\nSearch\nFour"
+
+
 def test_main_text_of_an_article_with_menus_around_it():
     page = (
         '<html><nav><a href="/a>b">Menu</a></nav><div class="ad">Buy now</div><article><h1>A &amp; B</h1>'
