@@ -27,6 +27,21 @@ def test_near_equal_documents_form_groups(spark):
     assert ngram_join.shingle_groups(table(spark, [])).count() == 0
 
 
+def test_documents_that_quote_one_passage_are_not_all_compared(spark, monkeypatch):
+    texts = [" ".join(WORDS[:30] + [f"own{n}x{i}" for i in range(30)]) for n in range(ngram_join.BLOCK + 50)]
+    texts[7] = texts[3] + " more"
+    sizes, compare = [], ngram_join._compare
+
+    def watched(members, *others):
+        sizes.extend(r["count"] for r in members.groupBy("root").count().collect())
+        return compare(members, *others)
+
+    monkeypatch.setattr(ngram_join, "_compare", watched)
+    found = ngram_join.shingle_groups(table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: 3 if n == 7 else n for n in range(len(texts))}
+    assert max(sizes) < 10
+
+
 def test_pipeline_keeps_one_of_documents_alike_on_five_words(spark):
     text = " ".join(WORDS[:50])
     documents = table(spark, [(1, text), (2, text.replace("w25", "new")), (3, text.replace("w15", "new").replace("w35", "new"))])
