@@ -37,14 +37,16 @@ def _already_committed(store: TableStore, table: str, mark: str) -> bool:
     return any(c["mark"] == mark for c in store.commits(table))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, schema: T.StructType, folder: str, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
+def _source(spark: SparkSession, schema: T.StructType, folder: str, max_files: int | None) -> DataFrame:
+    """Files of a folder, ``max_files`` in a batch; with None, all that have arrived make one batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
 
 
 # --------------------------------------------------------------------------
@@ -53,7 +55,7 @@ def _source(spark: SparkSession, schema: T.StructType, folder: str, max_files: i
 
 
 def ingest_sales(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                 table: str = "fact_sales", max_files: int = 1) -> DataFrame:
+                 table: str = "fact_sales", max_files: int | None = 1) -> DataFrame:
     """Append each newly arrived sale line once, keeping the first delivery of each sales_id.
 
     Within a micro-batch the earliest copy of an id is kept; ids already in
@@ -89,7 +91,7 @@ STORE_DAY_SCHEMA = T.StructType([
 
 
 def daily_store_revenue(spark: SparkSession, source: str, dim_store: DataFrame, store: TableStore,
-                        checkpoint: str, close_after_days: int = 3, max_files: int = 1) -> DataFrame:
+                        checkpoint: str, close_after_days: int = 3, max_files: int | None = 1) -> DataFrame:
     """Revenue per (store, day) from arriving lines; lines after the day's close are counted apart.
 
     A day closes ``close_after_days`` days after it ends: a line is on time
@@ -149,7 +151,7 @@ TRAFFIC_TOTALS_SCHEMA = T.StructType([
 
 
 def traffic_daily_totals(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                         max_files: int = 1, table: str = "traffic_totals") -> DataFrame:
+                         max_files: int | None = 1, table: str = "traffic_totals") -> DataFrame:
     """Per (store_key, date_key) counter totals over all traffic rows, however late.
 
     The running totals live in Spark's state store (update mode); each batch
@@ -241,7 +243,7 @@ def _apply_upserts(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, source: str, dim_customer: DataFrame, store: TableStore,
-                     checkpoint: str, max_files: int = 1, table: str = "dim_customer") -> DataFrame:
+                     checkpoint: str, max_files: int | None = 1, table: str = "dim_customer") -> DataFrame:
     """Stream the customer change feed into the customer dimension, exactly once.
 
     Per customer_id only the newest change (changed_at, then change_id) ever
