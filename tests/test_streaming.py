@@ -126,6 +126,17 @@ def test_customer_upserts_ignore_older_changes_arriving_late(spark):
     assert out[1][6] == t.date()
 
 
+def test_files_that_arrived_together_can_make_one_batch(spark):
+    """The first delivery counts, in whichever of the files it stands."""
+    src = _folder(spark, "src")
+    _land(frame(spark, model.RAW_SALES, [sale(1, loaded_at=T0 + dt.timedelta(hours=1))]), src)
+    _land(frame(spark, model.RAW_SALES, [sale(1), sale(2)]), src)
+    store = TableStore(spark, _folder(spark, "tables"))
+    out = ingest.ingest_sales(spark, src, store, _folder(spark, "ck"), max_files=None)
+    assert sorted((r["sales_id"], r["loaded_at"]) for r in out.collect()) == [(1, T0), (2, T0)]
+    assert len(store.commits("fact_sales")) == 1
+
+
 def test_sales_ingest_finds_late_repeats(spark):
     later = T0 + dt.timedelta(days=20)
     src, ck = _folder(spark, "src"), _folder(spark, "ck")
