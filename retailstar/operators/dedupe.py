@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.operators.sizing import spread_by
+
 
 def first_delivery(df: DataFrame, key: str = "sales_id", order: str = "loaded_at",
                    columns: list[str] | None = None) -> DataFrame:
@@ -18,11 +20,12 @@ def first_delivery(df: DataFrame, key: str = "sales_id", order: str = "loaded_at
     columns through it. The rows are hash-partitioned on the key first, so the
     one shuffle happens before any sorting: repeats are rare, and a map-side
     group limit would sort every input row only to drop a few. A window
-    partition holds only the copies of one key.
+    partition holds only the copies of one key, and a task sorts a bounded
+    number of rows.
     """
     cols = columns or df.columns
     rn = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last()))
-    return df.repartition(key).withColumn("_copy", rn).where(F.col("_copy") == 1).select(*cols)
+    return spread_by(df, key).withColumn("_copy", rn).where(F.col("_copy") == 1).select(*cols)
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:

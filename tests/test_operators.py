@@ -11,6 +11,7 @@ from retailstar import model
 from retailstar.operators import changes as ch
 from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of, rank_within
+from retailstar.operators.sizing import spread_by
 from retailstar.plans import build
 from retailstar.sources.tables import TableStore
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def test_global_row_numbers_do_not_depend_on_partitioning(spark):
             assert by_rn[i]["running_v"] == running
 
 
+def test_tasks_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(2000)
+    spread = spread_by(rows, "id", task_rows=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 20 and max(sizes) < 200
+
+
 def test_rank_within_matches_sql_rank(spark):
     rng = random.Random(5)
     data = [(i, rng.choice(["x", "y", None]), rng.choice([None, 1, 2, 2, 3, 5])) for i in range(300)]
