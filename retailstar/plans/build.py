@@ -7,6 +7,8 @@ started again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from retailstar import model
 from retailstar.functions import calendar
 from retailstar.operators.dedupe import first_delivery
 from retailstar.operators.ordering import global_running
-from retailstar.operators.sizing import broadcast_if_small
+from retailstar.operators.sizing import broadcast_if_small, spread_by
 from retailstar.plans.checks import table_row_counts
 from retailstar.plans.star import Star
 from retailstar.sources.raw import RawTables
@@ -180,44 +182,45 @@ def _stack(df: DataFrame, entries: list[tuple[str, str, str, str]]) -> DataFrame
     return df.selectExpr(f"stack({len(entries)}, {parts}) AS (tbl, col, check, violations)")
 
 
-def _fact_audit(spark: SparkSession, fact: DataFrame, name: str, key: str, required: list[str],
-                refs: list[tuple[str, str]], dims: dict[str, DataFrame]) -> DataFrame:
-    rows = fact.withColumn("_ok_date_key", calendar.sale_day("date_key"))
-    for col, dim in refs:
-        rows = rows.join(dims[dim].select(col).distinct().withColumn(f"_ok_{col}", F.lit(True)), col, "left")
-    aggs = [(F.count(F.lit(1)) - F.count_distinct(key)).alias("dup")]
-    entries = [(name, key, "duplicate_key", "dup")]
+def _repeats(table: DataFrame, name: str, key: str) -> DataFrame:
+    """Rows of a table minus its distinct non-null keys."""
+    # Keys are nearly unique: shuffled first, they are counted once, in tasks of a bounded size.
+    copies = spread_by(table.select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return _stack(copies.agg((F.coalesce(F.sum("n"), F.lit(0)) - F.count(key)).alias("dup")), [(name, key, "duplicate_key", "dup")])
+
+
+def _orphans(fact: DataFrame, name: str, col: str, dim: DataFrame) -> DataFrame:
+    """Rows of a fact table whose key has no row in the dimension; the dimension is searched once per distinct key."""
+    keys = fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    unknown = keys.join(dim.select(col), col, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan"))
+    return _stack(unknown, [(name, col, "orphan", "orphan")])
+
+
+def _fact_audit(fact: DataFrame, name: str, key: str, required: list[str],
+                refs: list[tuple[str, str]], dims: dict[str, DataFrame]) -> list[DataFrame]:
+    aggs = [F.count_if(F.col("date_key").isNotNull() & calendar.sale_day("date_key").isNull()).alias("orphan_date_key")]
+    entries = [(name, "date_key", "orphan", "orphan_date_key")]
     for c in required:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
         entries.append((name, c, "null_required", f"null_{c}"))
-    for col in [c for c, _ in refs] + ["date_key"]:
-        aggs.append(F.count_if(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull()).alias(f"orphan_{col}"))
-        entries.append((name, col, "orphan", f"orphan_{col}"))
-    return _stack(rows.agg(*aggs), entries)
+    return [_repeats(fact, name, key), _stack(fact.agg(*aggs), entries), *(_orphans(fact, name, c, dims[d]) for c, d in refs)]
 
 
 def audit_keys(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Violation counts of declared keys, required columns and relationships.
 
-    One aggregate pass per table; every check yields a row, zero included.
-    Dimension lookups for the orphan checks are broadcast only within a
+    Every check yields a row, zero included. Rows are counted per key before a
+    dimension is searched, so no fact row is joined and each step reads the
+    columns of its check alone. Dimension lookups are broadcast only within a
     proven size, otherwise joined by shuffle.
     """
     dims = {"dim_customer": raw.dim_customer, "dim_product": raw.dim_product,
             "dim_store": broadcast_if_small(raw.dim_store),
             "dim_promotion": broadcast_if_small(raw.dim_promotion)}
-    parts = []
-    for name, key in _DIM_KEYS:
-        counted = dims[name].agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("dup"))
-        parts.append(_stack(counted, [(name, key, "duplicate_key", "dup")]))
-    parts.append(_fact_audit(spark, raw.fact_sales, "fact_sales", "sales_id", _SALES_REQUIRED,
-                             _SALES_REFS, dims))
-    parts.append(_fact_audit(spark, raw.fact_web_traffic, "fact_web_traffic", "traffic_id",
-                             _TRAFFIC_REQUIRED, _TRAFFIC_REFS, dims))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [_repeats(dims[name], name, key) for name, key in _DIM_KEYS]
+    parts += _fact_audit(raw.fact_sales, "fact_sales", "sales_id", _SALES_REQUIRED, _SALES_REFS, dims)
+    parts += _fact_audit(raw.fact_web_traffic, "fact_web_traffic", "traffic_id", _TRAFFIC_REQUIRED, _TRAFFIC_REFS, dims)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_audit(spark: SparkSession, raw: RawTables, store: TableStore, table: str = "key_audit") -> DataFrame:

@@ -56,6 +56,29 @@ def test_lines_carry_the_versions_of_their_day(spark):
     assert versions == {1: 1, 2: 2} and all(versions[r.customer_version_key] == r.customer_version for r in lines)
 
 
+def test_lines_are_deduplicated_once_for_both_dimensions(spark, capsys):
+    class Explaining(TableStore):
+        def commit(self, name, df, mark=None):
+            if name == "fact_sales_versioned":
+                df.explain()
+            return super().commit(name, df, mark)
+
+    raw = Raw(spark, dim_customer=[customer(1)], dim_product=[product(1)], fact_sales=[sale(1), sale(2)])
+    warehouse.version_keyed_star(spark, raw, Explaining(spark, tables(spark).root))
+    assert capsys.readouterr().out.count("Window [row_number") == 1
+
+
+def test_key_audit_counts_rows_per_key_before_it_searches_dimensions(spark, capsys):
+    raw = Raw(spark, dim_customer=[customer(1), customer(1)], dim_product=[product(1)], dim_store=[store(1)],
+              fact_sales=[sale(1), sale(1), sale(2, customer_key=None), sale(3, customer_key=9), sale(4, customer_key=9, date_key=20240230)])
+    audit = build.audit_keys(spark, raw)
+    found = {(r.tbl, r.col, r.check): r.violations for r in audit.collect() if r.violations}
+    assert found == {("dim_customer", "customer_key", "duplicate_key"): 1, ("fact_sales", "sales_id", "duplicate_key"): 1,
+                     ("fact_sales", "customer_key", "orphan"): 2, ("fact_sales", "date_key", "orphan"): 1}
+    audit.explain()
+    assert "LeftOuter" not in capsys.readouterr().out
+
+
 def test_erased_customers_leave_no_trace_and_erasing_again_changes_nothing(spark):
     dims = frame(spark, model.DIM_CUSTOMER, [customer(1), customer(2), customer(3, cid="C00001"), customer(4)])
     feed = frame(spark, model.CUSTOMER_CHANGES, [
