@@ -76,17 +76,19 @@ def version_dimension(versions: DataFrame, id_col: str, version_key: str) -> Dat
     return keyed.select(F.col(version_key).cast("long").alias(version_key), *versions.columns)
 
 
-def with_version(lines: DataFrame, dim: DataFrame, versions: DataFrame, key: str, id_col: str,
+def with_version(lines: DataFrame, delivered: DataFrame, dim: DataFrame, versions: DataFrame, key: str, id_col: str,
                  prefix: str) -> DataFrame:
     """Add to sale lines the business id of ``key`` and the version of it valid at the start of the sale day.
 
-    The version is looked up once per distinct key and day, not per line. A
+    The version is looked up once per distinct key and day, not per line. These
+    pairs are read from ``delivered``, the rows that ``lines`` were chosen from,
+    so that the choice is not made again for them. A
     key without dimension row has no id; a day outside the calendar or before
     the first version has no version. No line is dropped or repeated.
     """
     ids = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(id_col))
     day = F.coalesce("date_key", F.lit(0))
-    looked_up = lines.where(F.col(key).isNotNull()).select(key, day.alias("_day")).distinct().join(ids, key)
+    looked_up = delivered.where(F.col(key).isNotNull()).select(key, day.alias("_day")).distinct().join(ids, key)
     looked_up = looked_up.withColumn("_start", calendar.sale_day("_day").cast("timestamp_ntz"))
     held = versions.select(F.col(id_col).alias("_id"), F.col("version").alias(f"{prefix}_version"),
                            f"{prefix}_version_key", "valid_from", "valid_to")
@@ -105,9 +107,9 @@ def version_keyed_star(spark: SparkSession, raw: RawTables, store: TableStore) -
     store.commit("dim_customer_version", customers)
     store.commit("dim_product_version", products)
     lines = first_delivery(raw.fact_sales, columns=SALES_COLUMNS)
-    lines = with_version(lines, raw.dim_customer, store.read_latest("dim_customer_version", customers.schema),
+    lines = with_version(lines, raw.fact_sales, raw.dim_customer, store.read_latest("dim_customer_version", customers.schema),
                          "customer_key", "customer_id", "customer")
-    lines = with_version(lines, raw.dim_product, store.read_latest("dim_product_version", products.schema),
+    lines = with_version(lines, raw.fact_sales, raw.dim_product, store.read_latest("dim_product_version", products.schema),
                          "product_key", "product_id", "product")
     store.commit("fact_sales_versioned", lines)
     return store.read_latest("fact_sales_versioned", lines.schema).select(
