@@ -18,6 +18,7 @@ from retailstar.functions import calendar, measures, text
 from retailstar.operators.components import connected_components
 from retailstar.operators.ordering import global_running, ntile_of
 from retailstar.operators.scalars import scalar_row
+from retailstar.operators.sizing import spread_by
 from retailstar.plans.star import Star, enriched_lines, with_prelude
 from retailstar.sources.tables import materialize
 
@@ -157,8 +158,11 @@ def customer_rfm(star: Star, as_of: str = "2025-12-31") -> DataFrame:
     r = score(F.col("recency_days").desc(), "r_score")
     f = score(F.col("frequency").asc(), "f_score")
     m = score(F.col("monetary").asc(), "m_score")
-    return per.join(r, "customer_key").join(f, "customer_key").join(m, "customer_key").select(
-        "customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    # Every side has a row per customer: sorted and merged, a task holds a bounded part of them and no whole table.
+    scored = spread_by(per, "customer_key")
+    for scores in (r, f, m):
+        scored = scored.join(scores.hint("merge"), "customer_key")
+    return scored.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 CUSTOMER_RFM_SQL = with_prelude("""

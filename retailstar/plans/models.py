@@ -67,10 +67,11 @@ def rfm_customer_clusters(star: Star, k: int = 4, as_of: str = "2025-12-31", see
     """Cluster buying customers by recency, frequency and monetary value.
 
     Features are log-scaled and standardised, then grouped by Spark ML
-    k-means (distributed: each iteration is one pass over the customers).
+    k-means (distributed: each iteration is one pass over the customers). The
+    measures are written once, as every step of the model reads them.
     Returns each customer's cluster with its measures and scores.
     """
-    rfm = customer_rfm(star, as_of)
+    rfm = materialize(customer_rfm(star, as_of), "scored_customers")
     feats = rfm.select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("_r"),

@@ -36,3 +36,8 @@ def test_single_partition_exchanges_only_carry_aggregates(spark):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 assert "Aggregate" in lines[i + 1], (name, lines[i + 1])
+
+
+def test_customer_scores_are_merged_and_not_sent_to_every_task(spark):
+    """A table with a row per customer grows with the shop, so no task may hold all of it."""
+    assert _plan(jobs.customer_rfm(spark, data_dir("sf0.001"))).count("SortMergeJoin") == 3
