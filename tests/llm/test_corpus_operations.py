@@ -42,6 +42,20 @@ def test_documents_that_quote_one_passage_are_not_all_compared(spark, monkeypatc
     assert max(sizes) < 10
 
 
+def test_few_documents_that_quote_one_passage_are_not_compared(spark, monkeypatch):
+    texts = [" ".join(WORDS[:30] + [f"own{n}x{i}" for i in range(30)]) for n in range(60)]
+    compared, compare = [], ngram_join._compare
+
+    def watched(members, *others):
+        compared.extend(r["node"] for r in members.select("node").collect())
+        return compare(members, *others)
+
+    monkeypatch.setattr(ngram_join, "_compare", watched)
+    found = ngram_join.shingle_groups(table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n for n in range(len(texts))}
+    assert not compared
+
+
 def test_pipeline_keeps_one_of_documents_alike_on_five_words(spark):
     text = " ".join(WORDS[:50])
     documents = table(spark, [(1, text), (2, text.replace("w25", "new")), (3, text.replace("w15", "new").replace("w35", "new"))])
