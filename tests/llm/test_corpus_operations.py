@@ -123,6 +123,26 @@ def test_lines_alike_by_brute_force_are_linked(spark):
     assert found <= alike and len(alike) > 200 and len(found) >= 0.97 * len(alike)
 
 
+def test_many_variants_of_a_line_make_few_rows(spark, monkeypatch):
+    """Variants of a made-up line, of which any two are alike but not similar enough to be linked."""
+    draw, written, materialize = random.Random(3), [], line_dedup.materialize
+    line = [draw.choice("etaoinsrhldcumfpgwybvk ") for _ in range(200)]
+
+    def watched(rows, name):
+        kept = materialize(rows, name)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(line_dedup, "materialize", watched)
+    variants = []
+    for n in range(150):
+        at = draw.sample(range(200), 5)
+        variants.append((n, "".join(draw.choice("XYZQJ") if i in at else c for i, c in enumerate(line))))
+    texts = table(spark, variants, "a long, line string")
+    line_dedup.similar_lines(line_dedup.with_signatures(texts), texts)
+    assert max(written) <= line_dedup.BANDS * len(variants)
+
+
 def test_blank_lines_with_carriage_returns_stay(spark):
     found = line_dedup.drop_repeated_lines(table(spark, [(1, "one\r\n\r\n\r\ntwo\r\n\t")])).first()
     assert (found.text, found.n_dropped) == ("one\r\n\r\n\r\ntwo\r\n\t", 0)
